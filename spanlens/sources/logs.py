@@ -21,6 +21,7 @@ def read_log_batches(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole as text; ``from_json`` with an array schema yields null for
     any other top-level value, so such a file contributes nothing.
     """
-    files = spark.read.option("wholetext", "true").text(path)
-    parsed = files.select(F.from_json("value", T.ArrayType(LOG_ENTRY)).alias("entries"))
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    is_list = F.col("value").rlike(r"^\s*\[")
+    parsed = files.select(F.when(is_list, F.from_json("value", T.ArrayType(LOG_ENTRY))).alias("entries"))
     return parsed.select(F.explode("entries").alias("e")).select("e.timestamp", "e.source", "e.message")
