@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from spanlens.functions.frames import join_null_safe
 
 DEFAULT_ACCURACY = 10_000
-# Groups with at most this many values take [min, max] as their candidate interval.
-EXACT_GROUP_LIMIT = 50_000
+# Groups with at most this many values take [min, max] as their candidate interval.  Above
+# it the sketch bounds at p -/+ 10/accuracy are safe: their rank slack, (10 - 1) n /
+# accuracy, exceeds the two ranks lost to rounding once n > 2,223 at the default accuracy.
+EXACT_GROUP_LIMIT = 5_000
 
 
 def default_names(probs: Sequence[float]) -> list[str]:

@@ -3,8 +3,9 @@
 The frontier of each step is joined with the distinct edge list and new nodes are kept
 by an anti join against those already reached, so each node enters once at its shortest
 hop count.  The number of steps is the depth of the graph, decided on the driver from a
-count of the new frontier (one number per step).  Every few steps the reached set is
-checkpointed to the shared checkpoint folder so that the plan stays short.
+emptiness test of the new frontier (one flag per step).  Each new frontier is checkpointed
+to the shared checkpoint folder, and the reached set every few steps, so that every
+step's plan stays short whatever the depth of the graph.
 """
 
 from __future__ import annotations
@@ -47,19 +48,15 @@ def multi_source_reach(edges: DataFrame, sources: DataFrame, direction: str = "d
     frontier = (sources.select(F.col("origin"), F.col("origin").alias("node")).distinct()
                 .join(e, F.col("node") == e["src"])
                 .select("origin", F.col("dst").alias("node")).distinct()
-                .withColumn("hops", F.lit(1)))
-    reached = frontier.checkpoint()
-    frontier = reached
+                .withColumn("hops", F.lit(1))).checkpoint()
+    reached = frontier
     step = 1
-    while max_steps is None or step < max_steps:
+    while not frontier.isEmpty() and (max_steps is None or step < max_steps):
         step += 1
         nxt = (frontier.join(e, frontier["node"] == e["src"])
                .select("origin", F.col("dst").alias("node")).distinct()
                .join(reached.select("origin", "node"), ["origin", "node"], "left_anti")
-               .withColumn("hops", F.lit(step)))
-        nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
+               .withColumn("hops", F.lit(step))).checkpoint()
         reached = reached.unionByName(nxt)
         if step % CHECKPOINT_EVERY == 0:
             reached = reached.checkpoint()
