@@ -32,6 +32,11 @@ def render(name: str, params=None) -> str:
         "tail_last_seen": int(p.tail_last_seen or 0),
         "tail_query": p.tail_query.replace("'", "''"),
         "score_name": p.score_name.replace("'", "''"),
+        "name_pattern": p.name_pattern.replace("'", "''"),
+        "statuses_sql": ", ".join("'" + x.replace("'", "''") + "'" for x in p.statuses.split("|")),
+        "min_error_rate": float(p.min_error_rate),
+        "min_requests": int(p.min_requests),
+        "compare_sql": ", ".join("('" + x.replace("'", "''") + "')" for x in p.compare.split("|")),
     }
     return (_HERE / f"{name}.sql").read_text().format(**values)
 
