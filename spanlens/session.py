@@ -1,14 +1,16 @@
-"""Spark session helpers: time zone, adaptive execution and the shared checkpoint folder."""
+"""Spark session helpers: time zone, adaptive execution and the shared scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_local_folder: list[str] = []
+
 
 def build_session(master: str = "local[*]", app_name: str = "spanlens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -37,33 +39,37 @@ def build_session(master: str = "local[*]", app_name: str = "spanlens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared scratch folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting points at shared storage and is used as given.  Only when
-    it is unset (a local session, as in tests) is a fresh folder made for this run.
+    On a cluster the setting points at shared storage and is used as given.  Where it is
+    unset, a local session gets one fresh folder for its process; any other master raises
+    ``ValueError``, because executors could not see a folder of the driver's machine.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="spanlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or None
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        if not _local_folder:
+            _local_folder.append(tempfile.mkdtemp(prefix="spanlens-scratch-"))
+        folder = _local_folder[0]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the shared checkpoint folder for one job's output."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
-
+    """A new, unused path below the shared scratch folder for one job's output."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared scratch folder and read it back.
 
-_COUNTER = _counter()
+    Cuts the lineage at a result that several later steps read, so that neither those
+    steps nor the loss of an executor compute it again.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

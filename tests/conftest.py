@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,8 +8,6 @@ from spanlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "spanlens-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="spanlens-test-ckpt-"))
     yield session
 
 
