@@ -6,7 +6,7 @@ import base64
 import heapq
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -15,12 +15,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlens.llm.word_windows import portions
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's split pattern: contractions, then letters, digits or other signs, each with
 # a space before it, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 _split = regex.compile(PATTERN).findall
 _space_run = re.compile(r" \s").search
@@ -169,8 +171,11 @@ class TextEncoder:
         first, *rest = text.split(" ")
         return first, rest
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The token ids of each text, 32-bit; none for a null or empty one."""
+        return [ids for portion in portions(texts) for ids in self._encode(portion)]
+
+    def _encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         chunked = [self._chunks(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
@@ -239,7 +244,7 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "token_ids": encoder.encode(batch["text"])})
+            yield pd.DataFrame({"id": batch["id"], "token_ids": encoder.encode(batch["text"].tolist())})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -13,6 +13,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlens.llm.word_windows import portions
+
 PIECES_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 WORD_START = "▁"
@@ -22,7 +24,7 @@ TEXTS_PER_LANGUAGE = 2_000
 SMOOTHING = 0.1
 RARE_CHARACTER = 1e-9
 LONGEST_WORD = 40
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 18
@@ -126,6 +128,14 @@ class WordScorer:
 
     def score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
+        languages, chances = [], []
+        for portion in portions(texts):
+            found = self._score(portion)
+            languages += found[0]
+            chances += found[1]
+        return languages, chances
+
+    def _score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         split = [(text or "").lower().split() for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()

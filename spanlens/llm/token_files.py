@@ -21,7 +21,7 @@ from spanlens.session import checkpoint_dir, scratch_path, stored
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 
 class WordEncoder(dict):

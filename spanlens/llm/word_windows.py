@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import xxhash
 
@@ -11,6 +13,18 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[int, np.ndarray] = {}
 
 
+def portions(texts: Sequence[str | None], characters: int = 3_000_000) -> Iterator[Sequence[str | None]]:
+    """Runs of texts of about so many characters in all, to bound what their words take."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= characters:
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The UTF-8 words of a text, parted by ASCII white space; none for null."""
     return (text or "").encode("utf-8", "surrogatepass").split()
