@@ -87,6 +87,7 @@ def critical_impact(traces: DataFrame, edges: DataFrame, as_of, r: str = "1h") -
 
     All critical services are searched together (one multi-origin search), not one by one.
     """
+    checkpoint_dir(traces.sparkSession)
     crit = (service_health(traces, as_of, r)
             .where((F.col("health_status") == "critical") & F.col("service_name").isNotNull())
             .select(F.col("service_name").alias("origin")))
@@ -101,9 +102,3 @@ def critical_impact(traces: DataFrame, edges: DataFrame, as_of, r: str = "1h") -
         F.coalesce("impacted_count", F.lit(0)).alias("impacted_count"),
         F.coalesce("direct_callers", F.lit(0)).alias("direct_callers"), "max_hops")
     return conform(out, CRITICAL_IMPACT_SCHEMA)
-
-
-def reach_of(edges: DataFrame, services: Sequence[str], direction: str) -> DataFrame:
-    spark = edges.sparkSession
-    src = spark.createDataFrame([(s,) for s in services], "origin string")
-    return multi_source_reach(edges, src, direction)

@@ -97,13 +97,16 @@ RECORD_ATTRIBUTES = ["status", "timestamp_ms", "execution_time_ms"]
 
 
 def condition(field: str, op: str, value) -> Column:
-    """One comparison: an attribute name or ``tags.<key>``; missing or null fails."""
+    """One comparison: an attribute name or ``tags.<key>``; missing or null fails.
+
+    Tags and ``status`` compare as text, whatever the value looks like.
+    """
     if op not in _OPS:
         raise ValueError(f"unknown comparison {op!r}")
     if field.startswith("tags."):
-        left = tag(field[len("tags."):])
+        left, value = tag(field[len("tags."):]), str(value)
     elif field in RECORD_ATTRIBUTES:
-        left = F.col(field)
+        left, value = F.col(field), str(value) if field == "status" else value
     else:
         raise ValueError(f"unknown field {field!r}")
     return F.coalesce(_OPS[op](left, F.lit(value)), F.lit(False))

@@ -72,6 +72,23 @@ def distinct_span_rows(spans: DataFrame) -> DataFrame:
     return spans.select(*_identity_columns(spans)).dropDuplicates()
 
 
+def rows_not_in(spans: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct clean span rows that ``current`` doesn't hold; nulls equal nulls.
+
+    Both have ``start_date``; only the dates that ``spans`` has are read of ``current``.  The
+    attributes text is compared by its digest.
+    """
+    new = spans.dropDuplicates(SPAN_COLUMNS).withColumn("attr_digest", row_digest(spans))
+    dates = new.select("start_date").distinct()
+    old = current.join(F.broadcast(dates), "start_date", "left_semi")
+    old = old.select(*[c for c in SPAN_COLUMNS if c != "attributes"], row_digest(old).alias("attr_digest"))
+    same = (new["trace_id"] == old["trace_id"]) & (new["span_id"] == old["span_id"])
+    for c in old.columns:
+        if c not in ("trace_id", "span_id"):
+            same = same & new[c].eqNullSafe(old[c])
+    return new.join(old, same, "left_anti").drop("attr_digest")
+
+
 def assemble_traces(spans: DataFrame) -> DataFrame:
     """Assemble flat span rows into one nested row per trace.
 

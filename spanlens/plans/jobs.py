@@ -2,8 +2,8 @@
 
 Writes replace only what a run owns: partitioned tables use dynamic partition overwrite,
 so re-running a job for one day or one ``as_of`` replaces exactly those partitions and
-leaves the others.  Results that read the table they replace are first checkpointed to
-the shared checkpoint folder, which cuts their lineage to the old files.
+leaves the others.  Spans are appended, less the rows that the table has already.  Results
+that read the table they replace are first written to the shared scratch folder.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from spanlens.functions.timerange import to_instant, utc_date
 from spanlens.operators.health import HEALTH_COLUMNS, multi_range_health
 from spanlens.operators.logs import with_log_date
 from spanlens.operators.metrics import minute_rollup
-from spanlens.operators.spans import ASSEMBLED_COLUMNS, assemble_traces, clean_spans, derive_service_edges, merge_late_spans
+from spanlens.operators.spans import ASSEMBLED_COLUMNS, assemble_traces, clean_spans, derive_service_edges, merge_late_spans, rows_not_in
 from spanlens.operators.records import typed_records
-from spanlens.session import checkpoint_dir
+from spanlens.session import path_exists, stored
+
+# Partitions of the assembled trace table.
+TRACE_PARTS = 64
 
 HISTORY_COLUMNS = ["as_of", "time_range"] + HEALTH_COLUMNS
 
@@ -63,44 +66,55 @@ def write_minute_rollup(traces: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_spans(spans: DataFrame, path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Clean span deliveries and write them partitioned by start_date, bad rows aside.
+    """Add span deliveries to the clean span table, partitioned by start_date; bad rows aside.
 
-    The job is idempotent: a re-run over the same input rewrites the same partitions with
-    the same rows, so a stop and restart neither loses nor doubles rows.
+    Only rows that the tables don't hold yet are appended.  So earlier deliveries for the same
+    day stay, and a re-run, also after a stop during the write, adds just what is missing.
     """
     good, bad = clean_spans(spans)
-    _write_partitions(good, path, ["start_date"])
-    bad.write.mode("overwrite").parquet(quarantine_path)
     spark = spans.sparkSession
+    if path_exists(spark, path):
+        good = rows_not_in(good, spark.read.schema(good.schema).parquet(path))
+    good.write.mode("append").partitionBy("start_date").parquet(path)
+    if path_exists(spark, quarantine_path):
+        bad = bad.subtract(spark.read.schema(bad.schema).parquet(quarantine_path))
+    bad.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(path), spark.read.parquet(quarantine_path)
 
 
 def write_assembled_traces(spans: DataFrame, path: str) -> DataFrame:
-    """Assemble all traces and write them partitioned by the UTC date of trace_start."""
-    t = assemble_traces(spans).withColumn("trace_date", utc_date(F.col("trace_start")))
-    t.write.mode("overwrite").partitionBy("trace_date").parquet(path)
-    return spans.sparkSession.read.parquet(path).select(*ASSEMBLED_COLUMNS)
+    """Assemble all traces and write them as the table that ``merge_late_spans_into`` updates."""
+    return write_trace_table(assemble_traces(spans), path)
+
+
+def _trace_part():
+    return F.pmod(F.xxhash64("trace_id"), F.lit(TRACE_PARTS)).cast("int")
+
+
+def write_trace_table(traces: DataFrame, path: str) -> DataFrame:
+    """Write assembled traces partitioned by a hash of the trace id.
+
+    A late span can move a trace's start to another day but never to another partition.
+    """
+    (traces.select(*ASSEMBLED_COLUMNS).withColumn("trace_part", _trace_part())
+     .write.mode("overwrite").partitionBy("trace_part").parquet(path))
+    return traces.sparkSession.read.parquet(path).select(*ASSEMBLED_COLUMNS)
 
 
 def merge_late_spans_into(path: str, spans: DataFrame, cutoff) -> DataFrame:
     """Upsert spans ingested after ``cutoff`` into the assembled table stored at ``path``.
 
-    Only the date partitions holding a touched trace (before or after re-assembly) are
-    rewritten.  The merged partitions are checkpointed before the overwrite, since they
-    are computed from the files being replaced.  A second run with the same cutoff
-    rebuilds the same rows.
+    Only the partitions holding a touched trace are rewritten, from a copy in the scratch
+    folder, since they are computed from the files being replaced.  A second run with the same
+    cutoff rebuilds the same rows.
     """
     spark = spans.sparkSession
-    checkpoint_dir(spark)
     table = spark.read.parquet(path)
-    merged = merge_late_spans(table.select(*ASSEMBLED_COLUMNS), spans, cutoff)
-    merged = merged.withColumn("trace_date", utc_date(F.col("trace_start")))
-    touched_ids = spans.where(F.col("ingested_at") > F.lit(to_instant(cutoff)).cast("timestamp")).select("trace_id").distinct()
-    old_dates = table.join(touched_ids, "trace_id", "left_semi").select("trace_date")
-    new_dates = merged.join(touched_ids, "trace_id", "left_semi").select("trace_date")
-    dates = old_dates.union(new_dates).distinct()
-    rewrite = merged.join(dates, merged["trace_date"].eqNullSafe(dates["trace_date"]), "left_semi").checkpoint()
-    _write_partitions(rewrite, path, ["trace_date"])
+    late = spans.where(F.col("ingested_at") > F.lit(to_instant(cutoff)).cast("timestamp"))
+    parts = late.select(_trace_part().alias("trace_part")).distinct()
+    old = table.join(F.broadcast(parts), "trace_part", "left_semi")
+    merged = merge_late_spans(old.select(*ASSEMBLED_COLUMNS), spans, cutoff)
+    _write_partitions(stored(merged.withColumn("trace_part", _trace_part()), "merged-traces"), path, ["trace_part"])
     return spark.read.parquet(path).select(*ASSEMBLED_COLUMNS)
 
 
@@ -119,24 +133,28 @@ def append_logs(logs: DataFrame, path: str) -> DataFrame:
 def upsert_records(records: DataFrame, path: str) -> DataFrame:
     """Upsert typed records into the record table by trace_id.
 
-    New ids are added and existing ids replaced; the merged table is checkpointed before
-    it overwrites the old one.  A re-run with the same input gives the same table.
+    New ids are added and existing ids replaced.  Each run writes a whole new version beside
+    the old one, which stays readable until the new one is complete; a run that stopped leaves
+    an unfinished version that is never read.  A re-run with the same input gives the same table.
     """
     spark = records.sparkSession
-    checkpoint_dir(spark)
-    incoming = typed_records(records)
-    try:
-        current = spark.read.parquet(path)
-        merged = current.join(incoming.select("trace_id"), "trace_id", "left_anti").unionByName(incoming)
-    except Exception:
-        merged = incoming
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged = typed_records(records)
+    version = 0
+    while path_exists(spark, f"{path}/version-{version:06d}/_SUCCESS"):
+        version += 1
+    if version:
+        current = spark.read.parquet(f"{path}/version-{version - 1:06d}")
+        merged = current.join(merged.select("trace_id"), "trace_id", "left_anti").unionByName(merged)
+    merged.write.mode("overwrite").parquet(f"{path}/version-{version:06d}")
+    return spark.read.parquet(f"{path}/version-{version:06d}")
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV files with a header (RFC 4180 quoting), replacing earlier output."""
+    """Write ``df`` as CSV files with a header (RFC 4180 quoting), replacing earlier output.
+
+    Text keeps its leading and trailing spaces.
+    """
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""').csv(path))
     return df

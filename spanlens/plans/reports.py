@@ -64,11 +64,7 @@ class Params:
         out = []
         for part in self.tag_conditions.split(";"):
             field, op, value = part.strip().split(" ", 2)
-            try:
-                parsed: object = int(value)
-            except ValueError:
-                parsed = value
-            out.append((field, op, parsed))
+            out.append((field, op, int(value) if field in ("timestamp_ms", "execution_time_ms") else value))
         return out
 
 
@@ -301,7 +297,9 @@ def assemble_traces(spark, root):
 
 def merge_late_spans(spark, root):
     t, p = _ctx(spark, root)
-    return spans.merge_late_spans(t.traces, t.spans, p.merge_cutoff)
+    path = scratch_path(spark, "merged-traces")
+    jobs.write_trace_table(t.traces, path)
+    return jobs.merge_late_spans_into(path, t.spans, p.merge_cutoff)
 
 
 def ingest_spans(spark, root):

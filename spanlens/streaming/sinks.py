@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class Changelog:
@@ -29,6 +30,11 @@ class Changelog:
     def all_rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def before(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
+        """What earlier batches stored."""
+        rows = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(self.path)
+        return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """Latest version of each key (the row of the highest batch id)."""
         rows = self.all_rows(spark)

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spanlens.functions.health import latency_traffic_status
-from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest
+from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest, rows_not_in
 from spanlens.operators.health import _compare
 from spanlens.functions.timerange import utc_date
+from spanlens.session import path_exists, stored
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming.sinks import Changelog
 
 # Allowed lateness of span start times behind the newest start time seen.
 ALLOWED_LATENESS = "7 hours"
-# Arrival-time slack for removing repeated deliveries in the ingest stream.
-DELIVERY_SLACK = "1 hour"
 
 
 def read_span_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,22 +59,29 @@ def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine
                         checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None):
     """Load arriving span files into the clean span table, bad rows to quarantine.
 
-    Repeats are removed with a watermark on arrival time (a repeated delivery carries the
-    same ``ingested_at``), so rows that ran long ago are still kept.  Each batch's good
-    rows go to ``{table}/batch_id=n/start_date=...``.
+    A batch's rows are compared with those that earlier batches stored for the same dates, so
+    rows are kept and repeats dropped however late they arrive, without stream state.  Each
+    batch's good rows go to ``{table}/batch_id=n/start_date=...``; a batch that runs again
+    replaces its own.
     """
     stream = read_span_stream(spark, source, files_per_batch)
-    distinct = stream.withWatermark("ingested_at", DELIVERY_SLACK).dropDuplicates(SPAN_COLUMNS)
     good_log = Changelog(table, partition_by=["start_date"])
     bad_log = Changelog(quarantine)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         tagged = batch.withColumn("reason", bad_reason())
-        good_log.write(tagged.where(F.col("reason").isNull()).drop("reason")
-                       .withColumn("start_date", utc_date(F.col("start_time"))), batch_id)
-        bad_log.write(tagged.where(F.col("reason").isNotNull()), batch_id)
+        good = (tagged.where(F.col("reason").isNull()).drop("reason")
+                .withColumn("start_date", utc_date(F.col("start_time"))).dropDuplicates(SPAN_COLUMNS))
+        bad = tagged.where(F.col("reason").isNotNull()).distinct()
+        if path_exists(session, table):
+            good = rows_not_in(good, good_log.before(session, batch_id, good.schema))
+        if path_exists(session, quarantine):
+            bad = bad.subtract(bad_log.before(session, batch_id, bad.schema))
+        good_log.write(stored(good, "new-spans"), batch_id)
+        bad_log.write(stored(bad, "new-bad-spans"), batch_id)
 
-    return _run(distinct, "ingest_spans", checkpoint, handle, trigger, mode="append")
+    return _run(stream, "ingest_spans", checkpoint, handle, trigger, mode="append")
 
 
 def read_clean_spans(spark: SparkSession, table: str) -> DataFrame:
@@ -196,11 +202,11 @@ def window_breaches(windows: DataFrame, rules: DataFrame) -> DataFrame:
 # --- trace sessions -------------------------------------------------------------------
 
 SESSION_GAP_SECONDS = 300
-SESSION_STATE = "rows string, last_start_ms long"
+SESSION_STATE = "rows string, last_start_us long"
 SESSION_SCHEMA = ("session_start timestamp, session_end timestamp, trace_id string, trace_start timestamp, "
                   "span_details array<struct<service_name:string,duration_ms:double,is_error:boolean>>, "
                   "services_involved array<string>, total_trace_duration_ms double, span_count long")
-_SESSION_COLUMNS = ["start_ms", "service_name", "duration_ms", "is_error", "ident"]
+_SESSION_COLUMNS = ["start_us", "service_name", "duration_ms", "is_error", "ident"]
 
 
 def _detail_key(d: dict):
@@ -208,15 +214,15 @@ def _detail_key(d: dict):
                  (d["service_name"], d["duration_ms"], d["is_error"]))
 
 
-def _assemble_session(trace_id: str, rows: pd.DataFrame, gap_ms: int) -> dict:
+def _assemble_session(trace_id: str, rows: pd.DataFrame, gap_us: int) -> dict:
     details = [{"service_name": None if pd.isna(r.service_name) else str(r.service_name), "duration_ms": None if pd.isna(r.duration_ms) else float(r.duration_ms),
                 "is_error": None if pd.isna(r.is_error) else bool(r.is_error)} for r in rows.itertuples()]
     details.sort(key=_detail_key)
     names = sorted({d["service_name"] for d in details if d["service_name"] is not None},
                    key=lambda x: x.encode("utf-8"))
     durations = [d["duration_ms"] for d in details if d["duration_ms"] is not None]
-    start = pd.Timestamp(int(rows["start_ms"].min()), unit="ms", tz="UTC")
-    end = pd.Timestamp(int(rows["start_ms"].max()) + gap_ms, unit="ms", tz="UTC")
+    start = pd.Timestamp(int(rows["start_us"].min()), unit="us", tz="UTC")
+    end = pd.Timestamp(int(rows["start_us"].max()) + gap_us, unit="us", tz="UTC")
     return {"session_start": start, "session_end": end, "trace_id": trace_id, "trace_start": start,
             "span_details": details, "services_involved": names,
             "total_trace_duration_ms": float(sum(durations)) if durations else None,
@@ -229,7 +235,7 @@ def _sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     State holds the trace's distinct rows until the watermark passes its last start time
     plus the gap, after which its sessions are closed for good.
     """
-    gap_ms = SESSION_GAP_SECONDS * 1000
+    gap_us = SESSION_GAP_SECONDS * 1_000_000
     if state.hasTimedOut:
         state.remove()
         return
@@ -238,22 +244,22 @@ def _sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     else:
         old = pd.DataFrame({c: pd.Series(dtype="object") for c in _SESSION_COLUMNS})
     new = pd.concat(list(batches), ignore_index=True)
-    new["start_ms"] = pd.to_datetime(new["start_time"], utc=True).astype("int64") // 1_000_000
+    new["start_us"] = pd.to_datetime(new["start_time"], utc=True).dt.as_unit("us").astype("int64")
     new = new[_SESSION_COLUMNS].drop_duplicates("ident")
     new = new[~new["ident"].isin(set(old["ident"]))]
     if len(new) == 0:
         if state.exists:
-            state.setTimeoutTimestamp(max(int(state.get[1]) + gap_ms, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max((int(state.get[1]) + gap_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         return
     both = pd.concat([old[_SESSION_COLUMNS], new], ignore_index=True)
     both["is_new"] = [False] * len(old) + [True] * len(new)
-    both = both.sort_values("start_ms", kind="mergesort").reset_index(drop=True)
-    breaks = both["start_ms"].astype("int64").diff().fillna(0) >= gap_ms
+    both = both.sort_values("start_us", kind="mergesort").reset_index(drop=True)
+    breaks = both["start_us"].astype("int64").diff().fillna(0) >= gap_us
     both["session"] = breaks.cumsum()
-    out = [_assemble_session(key[0], grp, gap_ms) for _, grp in both.groupby("session") if grp["is_new"].any()]
-    last_ms = int(both["start_ms"].max())
-    state.update((both[_SESSION_COLUMNS].to_json(orient="split", index=False), last_ms))
-    state.setTimeoutTimestamp(max(last_ms + gap_ms, state.getCurrentWatermarkMs() + 1))
+    out = [_assemble_session(key[0], grp, gap_us) for _, grp in both.groupby("session") if grp["is_new"].any()]
+    last_us = int(both["start_us"].max())
+    state.update((both[_SESSION_COLUMNS].to_json(orient="split", index=False), last_us))
+    state.setTimeoutTimestamp(max((last_us + gap_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out)
 
 
