@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.llm.word_windows import portions
+from spanlens.llm.worker import kept
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's split pattern: contractions, then letters, digits or other signs, each with
@@ -173,9 +174,6 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The token ids of each text, 32-bit; none for a null or empty one."""
-        return [ids for portion in portions(texts) for ids in self._encode(portion)]
-
-    def _encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         chunked = [self._chunks(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
@@ -214,12 +212,6 @@ class TextEncoder:
             self.cache[word] = b"".join([coded[p] for p in found])
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> TextEncoder:
-    """One encoder per Python worker, so that its cache serves later tasks too."""
-    return TextEncoder(ranks)
-
-
 @lru_cache(maxsize=2)
 def _tokens(ranks: bytes) -> list[bytes]:
     return read_ranks(ranks)
@@ -242,9 +234,13 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ranks = shared_ranks(docs.sparkSession, tokenizer_dir)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(ranks.value)
+        encoder = kept(("byte-bpe", ranks.value), lambda: TextEncoder(ranks.value))
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "token_ids": encoder.encode(batch["text"].tolist())})
+            done = 0
+            for texts in portions(batch["text"].tolist()):
+                ids = batch["id"].iloc[done:done + len(texts)]
+                done += len(texts)
+                yield pd.DataFrame({"id": ids.array, "token_ids": encoder.encode(texts)})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.llm.word_windows import portions
+from spanlens.llm.worker import kept
 
 PIECES_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
@@ -24,7 +25,7 @@ TEXTS_PER_LANGUAGE = 2_000
 SMOOTHING = 0.1
 RARE_CHARACTER = 1e-9
 LONGEST_WORD = 40
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 18
@@ -223,25 +224,15 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     return LanguageModel(languages, pieces, table / table.sum(axis=0))
 
 
-_scorers: dict[int, WordScorer] = {}
-
-
-def _scorer(broadcast) -> WordScorer:
-    """One scorer per model and Python worker, so that its cache serves later tasks too."""
-    key = id(broadcast.value)
-    if key not in _scorers:
-        _scorers.clear()
-        _scorers[key] = WordScorer(broadcast.value)
-    return _scorers[key]
-
-
 def language_of(spark: SparkSession, model: LanguageModel):
     """A function of a text column that gives a struct of ``lang_pred`` and ``score``."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def run(texts: pd.Series) -> pd.DataFrame:
-        languages, scores = _scorer(shared).score(texts.tolist())
+        model = shared.value
+        scorer = kept(("language", id(model)), lambda: WordScorer(model))
+        languages, scores = scorer.score(texts.tolist())
         return pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return run

@@ -6,7 +6,6 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spanlens.llm.worker import kept
 from spanlens.session import checkpoint_dir, scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -58,12 +58,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: bytes) -> WordEncoder:
-    """One encoder per Python worker, so that its cache serves later tasks too."""
-    return WordEncoder(definition)
-
-
 def _schema(length: int) -> pa.Schema:
     return pa.schema([pa.field("ids", pa.list_(pa.field("item", pa.uint16(), nullable=False), length)),
                       pa.field("mask", pa.list_(pa.field("item", pa.bool_(), nullable=False), length))])
@@ -149,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id",
     end = int(end_id).to_bytes(2, "little")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition.value)
+        encoder = kept(("token-files", definition.value), lambda: WordEncoder(definition.value))
         system, base = fs.FileSystem.from_uri(folder)
         system.create_dir(base)
         path = f"{base}/{uuid.uuid4().hex}.arrows"
