@@ -23,7 +23,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # a space before it, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _split = regex.compile(PATTERN).findall
 _space_run = re.compile(r" \s").search
