@@ -2,18 +2,17 @@
 
 ``percentile`` (the built-in exact aggregate) keeps a value -> count map for every group
 and merges all of a group's maps in one task.  A hot service holding a large share of
-all spans would need that whole map in one executor.  ``exact_percentiles`` instead
-computes exact continuous percentiles (linear interpolation between the two nearest
-ranks, as ``PERCENTILE_CONT``) in two passes whose state is bounded:
-
-1. A mergeable GK sketch per group (``percentile_approx``, partial aggregation before the
-   shuffle) gives, for each wanted fraction ``p``, a value interval ``[a, b]`` that must
-   hold the exact ranks.  Small groups simply use ``[min, max]``.
-2. One more scan joins each value with its group's intervals and emits, per fraction,
-   either a "below the interval" marker or the value itself when inside the interval.
-   Aggregating by value collapses ties and markers before the shuffle, so only the
-   distinct values inside the narrow intervals travel.  A running count over those
-   values then finds the values at the two ranks around ``1 + p (n - 1)``.
+all spans would need that whole map in one executor.  Both exact functions here work out
+continuous percentiles (linear interpolation between the two nearest ranks, as
+``PERCENTILE_CONT``) from counts per value instead, which are added up before the shuffle
+and sorted with spilling:
+
+* ``exact_percentiles`` is for few groups of any size.  A first scan takes the caller's
+  aggregates and a mergeable sketch per group, which narrows each fraction down to a value
+  interval.  A second scan, with the intervals broadcast, counts single values inside them
+  and only whole ranges between them, so the rows themselves are never shuffled.
+* ``exact_percentiles_of_small_groups`` is for many groups, such as the minutes of each
+  service: it counts every value, without intervals.
 
 ``approx_percentiles`` is the single-pass sketch for callers that accept a rank error.
 """
@@ -21,103 +20,107 @@ ranks, as ``PERCENTILE_CONT``) in two passes whose state is bounded:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlens.functions.frames import join_null_safe
+from spanlens.session import stored
 
 DEFAULT_ACCURACY = 10_000
-# Groups with at most this many values take [min, max] as their candidate interval.  Above
-# it the sketch bounds at p -/+ 10/accuracy are safe: their rank slack, (10 - 1) n /
-# accuracy, exceeds the two ranks lost to rounding once n > 2,223 at the default accuracy.
-EXACT_GROUP_LIMIT = 5_000
+# Intervals are broadcast up to this many groups (some 100 bytes each); beyond it Spark
+# chooses the join by the sizes that it sees.
+BROADCAST_GROUPS = 50_000
 
 
 def default_names(probs: Sequence[float]) -> list[str]:
     return [f"p{round(p * 100):d}" for p in probs]
 
 
+def _from_counts(counted: DataFrame, keys: list[str], probs: Sequence[float],
+                 names: Sequence[str]) -> DataFrame:
+    """Percentiles per group from rows that count a value, or all values of a range.
+
+    ``__first`` and ``__last`` are a row's smallest and largest value, ``__c`` its count.
+    Ranges don't overlap, and a wanted rank inside one is its first or last.
+    """
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("__first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counted.withColumn("__end", F.sum("__c").over(upto))
+              .withColumn("__n", F.sum("__c").over(group))
+              .withColumn("__start", F.col("__end") - F.col("__c") + 1))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(rank == F.col("__end"), F.col("__last"))
+                     .when(rank.between(F.col("__start"), F.col("__end")), F.col("__first")))
+
+    found = []
+    for i, p in enumerate(probs):
+        position = F.lit(1.0) + F.lit(p) * (F.col("__n") - 1)
+        found += [value_at(F.floor(position)).alias(f"__lo{i}"),
+                  value_at(F.ceil(position)).alias(f"__hi{i}"),
+                  F.max(position - F.floor(position)).alias(f"__part{i}")]
+    return ranked.groupBy(*keys).agg(*found).select(*keys, *[
+        (F.col(f"__lo{i}") + F.col(f"__part{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(name)
+        for i, name in enumerate(names)])
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: Sequence[float], names: Sequence[str] | None = None,
                       extra_aggs: Sequence[Column] = (),
                       accuracy: int = DEFAULT_ACCURACY,
-                      exact_group_limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+                      broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
     """Exact continuous percentiles of non-null ``value`` per group of ``keys``.
 
     Returns one row per group of ``df`` (every group, also those without a non-null
-    value): the keys, the ``extra_aggs`` (computed over all of the group's rows in the
-    sketch pass, so callers get their counts and sums without another scan), ``n`` (the
-    number of non-null values) and one double column per fraction, null when n = 0.
+    value; exactly one row without keys): the keys, the ``extra_aggs`` (computed over all
+    of the group's rows in the sketch pass, so callers get their counts and sums without
+    another scan), ``n`` (the number of non-null values) and one double column per
+    fraction, null when n = 0.  The sketch pass runs when this function is called.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
     names = list(names or default_names(probs))
-    no_keys = not keys
-    if no_keys:
-        df = df.withColumn("__g", F.lit(0))
-        keys = ["__g"]
-    v = "__v"
-    src = df.withColumn(v, F.col(value).cast("double"))
-
-    delta = 10.0 / accuracy
-    ext: list[float] = []
-    for p in probs:
-        ext += [max(0.0, p - delta), min(1.0, p + delta)]
-    # A global aggregate (no keys) always yields one row, also over no input.
-    sketch = src.groupBy(*([] if no_keys else keys)).agg(
-        *extra_aggs,
-        F.count(v).alias("n"),
-        F.percentile_approx(v, ext, accuracy).alias("__q"),
-        F.min(v).alias("__mn"),
-        F.max(v).alias("__mx"),
-    )
-    if no_keys:
-        sketch = sketch.withColumn("__g", F.lit(0))
-    small = F.col("n") <= F.lit(exact_group_limit)
-    bound_cols = []
-    for i in range(len(probs)):
-        bound_cols.append(F.when(small, F.col("__mn")).otherwise(F.col("__q")[2 * i]).alias(f"__a{i}"))
-        bound_cols.append(F.when(small, F.col("__mx")).otherwise(F.col("__q")[2 * i + 1]).alias(f"__b{i}"))
-    bounds = sketch.where(F.col("n") > 0).select(*keys, F.col("n").alias("__n"), *bound_cols)
-
-    vals = src.select(*keys, v).where(F.col(v).isNotNull())
-    joined = join_null_safe(vals, bounds, keys)
-    marks = F.array(*[
-        F.when(F.col(v) < F.col(f"__a{i}"), F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("x")))
-        .when(F.col(v) <= F.col(f"__b{i}"), F.struct(F.lit(i).alias("i"), F.col(v).alias("x")))
-        for i in range(len(probs))
-    ])
-    exploded = (joined.select(*keys, "__n", F.explode(F.filter(marks, lambda m: m.isNotNull())).alias("__m"))
-                .select(*keys, "__n", F.col("__m.i").alias("__i"), F.col("__m.x").alias("__x")))
-    counted = exploded.groupBy(*keys, "__n", "__i", "__x").agg(F.count(F.lit(1)).alias("__c"))
-
-    w = (Window.partitionBy(*keys, "__i").orderBy(F.col("__x").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prob_arr = F.array(*[F.lit(p) for p in probs])
-    ranked = (counted.withColumn("__end", F.sum("__c").over(w))
-              .where(F.col("__x").isNotNull())
-              .withColumn("__start", F.col("__end") - F.col("__c") + 1)
-              .withColumn("__pos", F.lit(1.0) + F.element_at(prob_arr, F.col("__i") + 1) * (F.col("__n") - 1))
-              .withColumn("__lo", F.floor("__pos"))
-              .withColumn("__hi", F.ceil("__pos")))
-    covers_lo = (F.col("__start") <= F.col("__lo")) & (F.col("__lo") <= F.col("__end"))
-    covers_hi = (F.col("__start") <= F.col("__hi")) & (F.col("__hi") <= F.col("__end"))
-    picked = ranked.groupBy(*keys, "__i").agg(
-        F.max(F.when(covers_lo, F.col("__x"))).alias("__vlo"),
-        F.max(F.when(covers_hi, F.col("__x"))).alias("__vhi"),
-        F.first("__pos").alias("__pos"),
-        F.first("__lo").alias("__lo"),
-    )
-    interp = picked.withColumn(
-        "__val", F.col("__vlo") + (F.col("__pos") - F.col("__lo")) * (F.col("__vhi") - F.col("__vlo")))
-    pivot = interp.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("__i") == i, F.col("__val"))).alias(name) for i, name in enumerate(names)])
-    base = sketch.drop("__q", "__mn", "__mx")
-    out = join_null_safe(base, pivot, keys, "left")
-    if no_keys:
-        out = out.drop("__g")
-    return out
+    src = df.withColumn("__v", F.col(value).cast("double"))
+    v = F.col("__v")
+
+    # The sketch is off by about n / accuracy ranks.  Ten times that on each side leaves a
+    # wanted rank at most one place outside its interval, where a range's end holds it.
+    slack = 10.0 / accuracy
+    ends = [e for p in probs for e in (max(0.0, p - slack), min(1.0, p + slack))]
+    groups = stored(src.groupBy(*keys).agg(
+        *extra_aggs, F.count(v).alias("n"), F.percentile_approx(v, ends, accuracy).alias("__q")),
+        "percentile-intervals")
+    intervals = groups.where(F.col("n") > 0).select(*keys, "__q")
+    few = groups.count() <= broadcast_groups
+    if few:
+        intervals = F.broadcast(intervals)
+
+    joined = join_null_safe(src.select(*keys, "__v").where(v.isNotNull()), intervals, keys)
+    bounds = [(F.col("__q")[2 * i], F.col("__q")[2 * i + 1]) for i in range(len(probs))]
+    inside = reduce(or_, [v.between(low, high) for low, high in bounds])
+    passed = reduce(add, [(v > high).cast("int") for _, high in bounds])
+    counted = (joined.select(*keys, "__v", F.when(inside, v).alias("__x"), passed.alias("__passed"))
+               .groupBy(*keys, "__x", "__passed")
+               .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__first"),
+                    F.max("__v").alias("__last")))
+    found = _from_counts(counted, keys, probs, names)
+    return join_null_safe(groups.drop("__q"), F.broadcast(found) if few else found, keys, "left")
+
+
+def exact_percentiles_of_small_groups(df: DataFrame, keys: Sequence[str], value: str,
+                                      probs: Sequence[float], names: Sequence[str] | None = None,
+                                      extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """The same result as ``exact_percentiles``, for many groups that are each a small share."""
+    keys = list(keys)
+    src = df.withColumn("__v", F.col(value).cast("double"))
+    groups = src.groupBy(*keys).agg(*extra_aggs, F.count("__v").alias("n"))
+    counted = (src.where(F.col("__v").isNotNull()).groupBy(*keys, F.col("__v").alias("__first"))
+               .agg(F.count(F.lit(1)).alias("__c")).withColumn("__last", F.col("__first")))
+    found = _from_counts(counted, keys, [float(p) for p in probs], list(names or default_names(probs)))
+    return join_null_safe(groups, found, keys, "left")
 
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str,

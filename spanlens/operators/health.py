@@ -227,11 +227,11 @@ def threshold_alerts(traces: DataFrame, rules: DataFrame, as_of,
                      ranges: Sequence[str] = tuple(TIME_RANGES)) -> DataFrame:
     """Every breach of an enabled threshold rule against service health at ``as_of``.
 
-    Health for all ranges comes from one scan (``multi_range_health``); rules join the
-    unpivoted health on (time_range, metric) and, for rules naming a service, on the
+    Health for all ranges comes from one scan (``multi_range_health``), without the baselines,
+    as no rule can name a status; rules join the unpivoted health on (time_range, metric) and, for rules naming a service, on the
     service too, so no rule is paired with every row.
     """
-    health = multi_range_health(traces, as_of, ranges)
+    health = multi_range_health(traces, as_of, ranges, status_rule="error_rate")
     values = unpivot_metrics(health, ["time_range", "service_name"], NUMERIC_HEALTH_COLUMNS)
     live = rules.where(F.col("enabled") & F.col("threshold").isNotNull()).select(
         "rule_id", F.col("service_name").alias("rule_service"), "metric", "comparator",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.functions.frames import conform
-from spanlens.functions.quantiles import exact_percentiles
+from spanlens.functions.quantiles import exact_percentiles, exact_percentiles_of_small_groups
 from spanlens.functions.timerange import (baseline_start, current_start, hour, minute,
                                           range_seconds, to_instant, ts_lit)
 from spanlens.operators.spans import span_rows
@@ -88,8 +88,8 @@ def service_trend(traces: DataFrame, service: str, as_of, r: str = "1h") -> Data
     rows = (span_rows(traces, since=current_start(as_of, r))
             .where(F.col("service_name") == F.lit(service))
             .withColumn("timestamp", minute(F.col("trace_start"))))
-    m = exact_percentiles(rows, ["timestamp"], "duration_ms", [0.95], ["latency_p95"],
-                          extra_aggs=base_aggs())
+    m = exact_percentiles_of_small_groups(rows, ["timestamp"], "duration_ms", [0.95],
+                                          ["latency_p95"], extra_aggs=base_aggs())
     return conform(m, TREND_SCHEMA)
 
 
@@ -200,8 +200,8 @@ def minute_rollup(traces: DataFrame, with_sketch: bool = False) -> DataFrame:
     if with_sketch:
         extra = extra + [F.kll_sketch_agg_double(F.col("duration_ms"), F.lit(ROLLUP_SKETCH_K))
                          .alias("duration_sketch")]
-    m = exact_percentiles(rows, ["service_name", "minute"], "duration_ms", [0.5, 0.95, 0.99],
-                          ["p50", "p95", "p99"], extra_aggs=extra)
+    m = exact_percentiles_of_small_groups(rows, ["service_name", "minute"], "duration_ms",
+                                          [0.5, 0.95, 0.99], extra_aggs=extra)
     m = m.withColumnRenamed("n", "duration_count").withColumnRenamed("max_duration_ms", "duration_max")
     m = m.withColumn("duration_sum", F.when(F.col("duration_count") > 0, F.col("duration_sum")))
     cols = [F.col(c).cast(t).alias(c) for c, t in ROLLUP_SCHEMA]

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from spanlens.functions.quantiles import approx_percentiles, exact_percentiles
+from spanlens.functions.quantiles import (approx_percentiles, exact_percentiles,
+                                          exact_percentiles_of_small_groups)
 
 PROBS = [0.0, 0.5, 0.95, 0.99, 1.0]
 
@@ -33,14 +34,35 @@ def _check(pdf, got):
         assert np.allclose([r.p0, r.p50, r.p95, r.p99, r.p100], exp, rtol=1e-12, atol=0)
 
 
-def test_small_groups_exact(spark):
+def test_exact_at_any_sketch_accuracy(spark):
     pdf, sdf = _frame(spark)
-    _check(pdf, exact_percentiles(sdf, ["k"], "v", PROBS).toPandas())
+    for accuracy in (300, 2_000, 10_000):
+        _check(pdf, exact_percentiles(sdf, ["k"], "v", PROBS, accuracy=accuracy).toPandas())
 
 
-def test_sketch_bounded_groups_exact(spark):
+def test_exact_without_broadcast_and_by_counting_all_values(spark):
     pdf, sdf = _frame(spark)
-    _check(pdf, exact_percentiles(sdf, ["k"], "v", PROBS, exact_group_limit=100, accuracy=2000).toPandas())
+    _check(pdf, exact_percentiles(sdf, ["k"], "v", PROBS, broadcast_groups=0).toPandas())
+    _check(pdf, exact_percentiles_of_small_groups(sdf, ["k"], "v", PROBS).toPandas())
+
+
+def test_every_group_size_up_to_sixty(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame([(n, float(v)) for n in range(1, 61) for v in rng.integers(0, 40, n)],
+                       columns=["k", "v"])
+    sdf = spark.createDataFrame(pdf)
+    probs = [0.05, 0.5, 0.51, 0.95, 0.99]
+    for found in (exact_percentiles, exact_percentiles_of_small_groups):
+        got = found(sdf, ["k"], "v", probs).toPandas().set_index("k")
+        for n, group in pdf.groupby("k"):
+            assert np.allclose(got.loc[n, ["p5", "p50", "p51", "p95", "p99"]].astype(float),
+                               np.quantile(group.v, probs), rtol=1e-12)
+
+
+def test_rows_are_not_shuffled_by_group(spark):
+    _, sdf = _frame(spark)
+    plan = exact_percentiles(sdf, ["k"], "v", PROBS)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_extra_aggregates_and_global(spark):
