@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from spanlens.functions.frames import conform
+from spanlens.functions.frames import conform, join_null_safe
+from spanlens.functions.quantiles import exact_percentiles
+from spanlens.operators.records import tag
 
 
 def distinct_assessments(assessments: DataFrame) -> DataFrame:
@@ -64,6 +66,28 @@ def experiment_feedback(assessments: DataFrame, records: DataFrame) -> DataFrame
                          ("records", "bigint"), ("mean_value", "double")])
 
 
+FEEDBACK_NAMES = ["user_rating", "thumbs_up", "relevance", "correctness"]
+
+
+def model_release_report(records: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Failures, run time and feedback of each (model, release) that the records' tags name.
+
+    A missing tag is a null of its own.  ``judged`` counts records with feedback; the means
+    are over the feedback itself.
+    """
+    keys = ["model", "release"]
+    tagged = records.select("trace_id", "status", "execution_time_ms", *[tag(k).alias(k) for k in keys])
+    runs = exact_percentiles(
+        tagged, keys, "execution_time_ms", [0.5, 0.95], ["run_ms_p50", "run_ms_p95"],
+        extra_aggs=[F.count(F.lit(1)).alias("records"), F.count_if(F.col("status") == "ERROR").alias("failed")])
+    judged = (distinct_assessments(assessments).join(tagged.select("trace_id", *keys), "trace_id")
+              .groupBy(*keys).agg(F.countDistinct("trace_id").alias("judged"), *[
+                  F.avg(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in FEEDBACK_NAMES]))
+    return join_null_safe(runs, judged, keys, "left").select(
+        *keys, "records", "failed", "run_ms_p50", "run_ms_p95",
+        F.coalesce("judged", F.lit(0).cast("long")).alias("judged"), *FEEDBACK_NAMES)
+
+
 def score(df: DataFrame, fn: Callable[[pd.Series, pd.Series], pd.Series], prediction: str,
           target: str, name: str) -> DataFrame:
     """Apply a user scorer to (prediction, target) columns in Arrow batches and report its mean.

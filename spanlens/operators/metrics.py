@@ -54,16 +54,56 @@ def metrics_snapshot(rows: DataFrame, seconds: int) -> DataFrame:
 
     With no rows: request_count 0 and every other column null.
     """
-    m = grouped_metrics(rows, [])
+    return conform(grouped_metrics(rows, []).select(*_snapshot_columns(seconds)), SNAPSHOT_SCHEMA)
+
+
+def _snapshot_columns(seconds: int) -> list[Column]:
+    """The snapshot's columns from those of ``grouped_metrics``."""
     n = F.col("request_count")
-    return conform(m.select(
-        F.col("p50").alias("latency_p50"), F.col("p95").alias("latency_p95"),
-        F.col("p99").alias("latency_p99"), "avg_duration_ms", "max_duration_ms",
-        "error_count",
-        F.try_divide(F.col("error_count").cast("double"), n).alias("error_rate"),
-        n.alias("request_count"),
-        F.when(n > 0, n / F.lit(float(seconds))).alias("requests_per_second"),
-    ), SNAPSHOT_SCHEMA)
+    found = {
+        "latency_p50": F.col("p50"), "latency_p95": F.col("p95"), "latency_p99": F.col("p99"),
+        "avg_duration_ms": F.col("avg_duration_ms"), "max_duration_ms": F.col("max_duration_ms"),
+        "error_count": F.col("error_count"), "request_count": n,
+        "error_rate": F.try_divide(F.col("error_count").cast("double"), n),
+        "requests_per_second": F.when(n > 0, n / F.lit(float(seconds))),
+    }
+    return [found[name].cast(dtype).alias(name) for name, dtype in SNAPSHOT_SCHEMA]
+
+
+def _of_service(rows: DataFrame, service: str | None) -> DataFrame:
+    name = F.col("service_name")
+    return rows.where(name.isNotNull() if service is None else name == F.lit(service))
+
+
+def service_snapshots(traces: DataFrame, as_of, r: str = "1h", service: str | None = None) -> DataFrame:
+    """Per named service, or for one, its snapshots ``current`` and ``baseline`` from one scan.
+
+    A snapshot is null where the window holds no span of the service; ``filled_snapshot``
+    turns that into the snapshot of no rows.
+    """
+    rows = _of_service(span_rows(traces, since=baseline_start(as_of, r)), service)
+    is_current = F.col("trace_start") >= ts_lit(current_start(as_of, r))
+    found = grouped_metrics(rows.withColumn("is_current", is_current), ["service_name", "is_current"])
+    snapshot = F.struct(*_snapshot_columns(range_seconds(r)))
+    return found.groupBy("service_name").agg(
+        F.max(F.when(F.col("is_current"), snapshot)).alias("current"),
+        F.max(F.when(~F.col("is_current"), snapshot)).alias("baseline"))
+
+
+def filled_snapshot(name: str) -> Column:
+    """The snapshot column, or zero requests and nulls where it is null."""
+    empty = F.struct(*[F.lit(0 if c == "request_count" else None).cast(t).alias(c) for c, t in SNAPSHOT_SCHEMA])
+    return F.coalesce(F.col(name), empty).alias(name)
+
+
+def service_trends(traces: DataFrame, as_of, r: str = "1h", service: str | None = None) -> DataFrame:
+    """Per named service, or for one, the array ``trends`` of its minutes in time order."""
+    rows = _of_service(span_rows(traces, since=current_start(as_of, r)), service)
+    minutes = exact_percentiles_of_small_groups(
+        rows.withColumn("timestamp", minute(F.col("trace_start"))), ["service_name", "timestamp"],
+        "duration_ms", [0.95], ["latency_p95"], extra_aggs=base_aggs())
+    point = F.struct(*[F.col(c).cast(t).alias(c) for c, t in TREND_SCHEMA])
+    return minutes.groupBy("service_name").agg(F.array_sort(F.collect_list(point)).alias("trends"))
 
 
 def service_snapshot(traces: DataFrame, service: str, as_of, r: str = "1h",
@@ -119,21 +159,12 @@ def trend_gap_fill(traces: DataFrame, service: str, as_of, r: str = "1h") -> Dat
 
 def service_detail(traces: DataFrame, service: str, as_of, r: str = "1h") -> DataFrame:
     """Current and baseline snapshots and the minute trend of one service in one row."""
-    spark = traces.sparkSession
-    cur = service_snapshot(traces, service, as_of, r, "current")
-    base = service_snapshot(traces, service, as_of, r, "baseline")
-    trend = service_trend(traces, service, as_of, r)
-    trends = trend.agg(F.array_sort(F.collect_list(F.struct(*[c for c, _ in TREND_SCHEMA])))
-                       .alias("trends"))
-    names = [c for c, _ in SNAPSHOT_SCHEMA]
-    head = spark.range(1).select(F.lit(service).alias("service_name"))
-    return (head.crossJoin(cur.select(F.struct(*names).alias("current")))
-            .crossJoin(base.select(F.struct(*names).alias("baseline")))
-            .crossJoin(trends)
-            .select("service_name", "current", "baseline",
-                    F.coalesce("trends", F.array().cast(
-                        "array<struct<timestamp:timestamp,latency_p95:double,avg_duration_ms:double,"
-                        "error_count:bigint,request_count:bigint>>")).alias("trends")))
+    head = traces.sparkSession.range(1).select(F.lit(service).alias("service_name"))
+    no_points = F.array().cast("array<struct<" + ",".join(f"{c}:{t}" for c, t in TREND_SCHEMA) + ">>")
+    return (head.join(service_snapshots(traces, as_of, r, service), "service_name", "left")
+            .join(service_trends(traces, as_of, r, service), "service_name", "left")
+            .select("service_name", filled_snapshot("current"), filled_snapshot("baseline"),
+                    F.coalesce("trends", no_points).alias("trends")))
 
 
 # Metrics shown side by side in the service panel, in display order.
@@ -164,13 +195,12 @@ def change_direction(pct: Column) -> Column:
 
 def metrics_comparison(traces: DataFrame, service: str, as_of, r: str = "1h") -> DataFrame:
     """Six metrics of one service, current against baseline, with change and label."""
-    cur = service_snapshot(traces, service, as_of, r, "current")
-    base = service_snapshot(traces, service, as_of, r, "baseline")
-    pairs = cur.select(*[F.col(m).alias(f"c_{m}") for m in COMPARED_METRICS]).crossJoin(
-        base.select(*[F.col(m).alias(f"b_{m}") for m in COMPARED_METRICS]))
-    rows = pairs.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(f"c_{m}").alias("current"),
-                 F.col(f"b_{m}").alias("baseline")) for m in COMPARED_METRICS])).alias("x")
+    head = traces.sparkSession.range(1).select(F.lit(service).alias("service_name"))
+    both = (head.join(service_snapshots(traces, as_of, r, service), "service_name", "left")
+            .select(filled_snapshot("current"), filled_snapshot("baseline")))
+    rows = both.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"current.{m}").alias("current"),
+                 F.col(f"baseline.{m}").alias("baseline")) for m in COMPARED_METRICS])).alias("x")
     ).select("x.*")
     pct = pct_change(F.col("current"), F.col("baseline"))
     return (rows.withColumn("pct_change", pct)

@@ -57,7 +57,12 @@ NEIGHBOUR_TYPE = "array<struct<service_name:string,call_count:bigint,health_stat
 def nested_dependencies(traces: DataFrame, edges: DataFrame, as_of, r: str = "1h") -> DataFrame:
     """For every service named in the edges, sorted arrays of its inbound and outbound
     neighbours (call_count desc nulls last, then name, then health)."""
-    rows = neighbour_rows(edges, service_health(traces, as_of, r)).where(F.col("service").isNotNull())
+    return nested_neighbours(edges, service_health(traces, as_of, r))
+
+
+def nested_neighbours(edges: DataFrame, health: DataFrame) -> DataFrame:
+    """``nested_dependencies`` with given health rows (service_name, health_status)."""
+    rows = neighbour_rows(edges, health).where(F.col("service").isNotNull())
     item = F.struct(
         F.col("call_count").isNull().alias("k0"), (-F.col("call_count")).alias("k1"),
         F.col("neighbour").alias("k2"), F.col("health_status").alias("k3"),

@@ -124,6 +124,28 @@ def write_service_edges(spans: DataFrame, path: str) -> DataFrame:
     return spans.sparkSession.read.parquet(path)
 
 
+def rebuild_from_spans(spans: DataFrame, root: str, as_of, r: str = "24h") -> DataFrame:
+    """Rebuild all tables below ``root`` from raw span deliveries and return the service list.
+
+    Writes clean spans, bad spans with their reason, assembled traces, dependency edges, the
+    minute rollup and the health history.  Clean spans gain what is missing and the others are
+    replaced, so a run after a stop, or with more deliveries, gives the tables of one full run.
+    The list has each service's health over ``r`` and its numbers of other callers and callees.
+    """
+    clean, _ = ingest_spans(spans, f"{root}/spans", f"{root}/spans_quarantine")
+    traces = write_assembled_traces(clean, f"{root}/traces")
+    edges = write_service_edges(clean, f"{root}/service_calls")
+    write_minute_rollup(traces, f"{root}/minute_rollup")
+    history = materialize_service_health(traces, as_of, f"{root}/health_history", sorted({"15m", "1h", "24h", r}))
+    found = history.where((F.col("as_of") == F.lit(to_instant(as_of))) & (F.col("time_range") == r))
+    found = found.select(*HEALTH_COLUMNS)
+    others = edges.where(F.col("source_service") != F.col("target_service"))
+    for end, name in (("target_service", "callers"), ("source_service", "callees")):
+        counts = others.groupBy(F.col(end).alias("service_name")).agg(F.count(F.lit(1)).alias(name))
+        found = found.join(counts, "service_name", "left").fillna(0, [name])
+    return found
+
+
 def append_logs(logs: DataFrame, path: str) -> DataFrame:
     """Append log entries to the log table partitioned by log_date."""
     with_log_date(logs).write.mode("append").partitionBy("log_date").parquet(path)
@@ -149,6 +171,12 @@ def upsert_records(records: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version-{version:06d}")
 
 
+def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
+    """Store a dashboard snapshot as files that need no other table."""
+    snapshot.write.mode("overwrite").parquet(path)
+    return snapshot.sparkSession.read.parquet(path)
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV files with a header (RFC 4180 quoting), replacing earlier output.
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.operators import (anomalies, feedback, health, logs, metrics, reach, records,
-                                root_cause, spans, topology, traces)
+from spanlens.operators import (anomalies, audits, dashboard, feedback, health, latency, logs,
+                                metrics, reach, records, root_cause, spans, topology, traces)
 from spanlens.plans import jobs
 from spanlens.session import scratch_path
 from spanlens.sources import catalog
@@ -42,6 +42,7 @@ class Params:
     anomaly_range: str = "24h"
     anomaly_k: float = 3.0
     anomaly_n: int = 30
+    audit_range: str = "24h"
     log_query: str = "error"
     tail_last_seen: int = 1796126400
     tail_query: str = ""
@@ -185,6 +186,17 @@ def metric_anomaly_model(spark, root):
     return anomalies.metric_anomaly_model(t.traces, p.as_of, p.time_range)
 
 
+def metrics_accuracy_audit(spark, root):
+    t, p = _ctx(spark, root)
+    return audits.metrics_accuracy(t.traces, t.spans, p.as_of, p.audit_range)
+
+
+def dashboard_snapshot(spark, root):
+    t, p = _ctx(spark, root)
+    return jobs.write_snapshot(dashboard.dashboard_snapshot(t.traces, t.service_calls, p.as_of, p.time_range),
+                               scratch_path(spark, "dashboard"))
+
+
 # --- topology -------------------------------------------------------------------------
 
 def service_dependencies(spark, root):
@@ -252,6 +264,11 @@ def derive_service_edges(spark, root):
     return jobs.write_service_edges(t.spans, scratch_path(spark, "service-edges"))
 
 
+def dependency_completeness_audit(spark, root):
+    t, _ = _ctx(spark, root)
+    return audits.dependency_completeness(t.service_calls, t.spans)
+
+
 # --- traces ---------------------------------------------------------------------------
 
 def recent_traces(spark, root):
@@ -309,6 +326,16 @@ def ingest_spans(spark, root):
     return good.select(*spans.SPAN_COLUMNS, "start_date")
 
 
+def rebuild_from_raw(spark, root):
+    t, p = _ctx(spark, root)
+    return jobs.rebuild_from_spans(t.spans, scratch_path(spark, "rebuilt"), p.as_of, p.audit_range)
+
+
+def latency_breakdown(spark, root):
+    t, _ = _ctx(spark, root)
+    return latency.latency_breakdown(t.spans)
+
+
 # --- logs -----------------------------------------------------------------------------
 
 def log_search(spark, root):
@@ -379,6 +406,11 @@ def experiment_feedback(spark, root):
     return feedback.experiment_feedback(t.assessments, t.trace_records)
 
 
+def model_release_report(spark, root):
+    t, _ = _ctx(spark, root)
+    return feedback.model_release_report(t.trace_records, t.assessments)
+
+
 # --- catalog and SQL ------------------------------------------------------------------
 
 def table_preview(spark, root):
@@ -411,5 +443,3 @@ def run_sql(spark, root):
     catalog.register_tables(spark, root, ["spans", "traces", "service_calls", "app_logs"])
     from spanlens.functions.timerange import current_start
     return catalog.run_sql(spark, SPANS_BY_SERVICE_SQL, {"since": current_start(p.as_of, "24h")})
-
-
