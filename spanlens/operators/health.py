@@ -37,9 +37,9 @@ def _tag(label: Column, seconds: int, win: str) -> Column:
     return F.struct(label.alias("tag"), F.lit(seconds).alias("seconds"), F.lit(win).alias("win"))
 
 
-def _health_from_tagged(tagged: DataFrame, status_rule: str) -> DataFrame:
+def _health_from_tagged(tagged: DataFrame, status_rule: str, small_groups: bool = False) -> DataFrame:
     """Health rows per (tag, seconds, service_name) from rows tagged with windows."""
-    m = grouped_metrics(tagged, ["tag", "seconds", "service_name", "win"])
+    m = grouped_metrics(tagged, ["tag", "seconds", "service_name", "win"], small_groups=small_groups)
     cur = F.col("win") == "current"
     base = (F.col("win") == "baseline") & F.col("service_name").isNotNull()
     pv = m.groupBy("tag", "seconds", "service_name").agg(
@@ -117,32 +117,30 @@ def service_health_by_error_rate(traces: DataFrame, as_of, r: str = "1h") -> Dat
 def health_timeline(traces: DataFrame, start, end, step: str = "15m", r: str = "1h") -> DataFrame:
     """``service_health`` at every ``as_of`` of a grid from ``start`` to ``end`` (inclusive).
 
-    Each span row is tagged with the grid indices whose current window holds it (all
-    indices up to ``(ts + r - start) / step``, as the current window has no upper bound)
-    and those whose baseline window holds it (at most ``r / step`` of them), then all grid
-    points are aggregated in one grouped pass.
+    Each point sees only traces that started before it, so later ones don't change it.  A span
+    row is tagged with the points whose current or baseline window holds it, at most
+    ``r / step`` (rounded up) of each, and all points are aggregated in one grouped pass.
     """
     t0 = to_instant(start)
     t1 = to_instant(end)
     step_us = range_seconds(step) * 1_000_000
     r_s = range_seconds(r)
-    r_us = r_s * 1_000_000
     last = int((t1 - t0).total_seconds() * 1_000_000 // step_us)
     t0_us = int(t0.timestamp() * 1_000_000)
-    rows = span_rows(traces, since=t0 - timedelta(seconds=2 * r_s))
-    d = F.unix_micros(F.col("trace_start")) - F.lit(t0_us)
-    cur_hi = F.least(F.floor((d + F.lit(r_us)) / F.lit(step_us)), F.lit(last)).cast("int")
-    base_lo = F.greatest(F.floor((d + F.lit(r_us)) / F.lit(step_us)) + 1, F.lit(0)).cast("int")
-    base_hi = F.least(F.floor((d + F.lit(2 * r_us)) / F.lit(step_us)), F.lit(last)).cast("int")
-    cur_idx = F.when(cur_hi >= 0, F.transform(F.sequence(F.lit(0), cur_hi),
-                                              lambda i: F.struct(i.alias("i"), F.lit("current").alias("win"))))
-    base_idx = F.when(base_lo <= base_hi, F.transform(F.sequence(base_lo, base_hi),
-                                                      lambda i: F.struct(i.alias("i"), F.lit("baseline").alias("win"))))
-    tags = F.concat(F.coalesce(cur_idx, F.array()), F.coalesce(base_idx, F.array()))
-    tagged = (rows.select("service_name", "duration_ms", "is_error", F.explode(tags).alias("t"))
-              .select("service_name", "duration_ms", "is_error",
-                      F.col("t.i").alias("tag"), F.lit(r_s).alias("seconds"), F.col("t.win").alias("win")))
-    h = _health_from_tagged(tagged, "latency_traffic")
+    rows = span_rows(traces.where(F.col("trace_start") < ts_lit(t1)), since=t0 - timedelta(seconds=2 * r_s))
+
+    def points(win: str, ranges_back: int) -> Column:
+        """Points that lie after the start plus so many ranges, by one range at most."""
+        since = F.unix_micros("trace_start") - F.lit(t0_us - ranges_back * r_s * 1_000_000)
+        low = F.greatest(F.floor(since / step_us) + 1, F.lit(0)).cast("int")
+        high = F.least(F.floor((since + r_s * 1_000_000) / step_us), F.lit(last)).cast("int")
+        tags = F.transform(F.sequence(low, high), lambda i: F.struct(i.alias("tag"), F.lit(win).alias("win")))
+        return F.when(low <= high, tags).otherwise(F.array())
+
+    tagged = (rows.select("service_name", "duration_ms", "is_error", F.explode(
+        F.concat(points("current", 0), points("baseline", 1))).alias("t"))
+        .select("service_name", "duration_ms", "is_error", "t.*", F.lit(r_s).alias("seconds")))
+    h = _health_from_tagged(tagged, "latency_traffic", small_groups=True)
     as_of_col = F.timestamp_micros(F.lit(t0_us) + F.col("tag").cast("long") * F.lit(step_us))
     return conform(h.withColumn("as_of", as_of_col),
                    [("as_of", "timestamp")] + HEALTH_SCHEMA)

@@ -44,9 +44,13 @@ def base_aggs() -> list[Column]:
 
 def grouped_metrics(rows: DataFrame, keys: Sequence[str],
                     probs: Sequence[float] = (0.5, 0.95, 0.99),
-                    names: Sequence[str] = ("p50", "p95", "p99")) -> DataFrame:
-    """Per group: request_count, error_count, avg/max/sum of duration, n and exact percentiles."""
-    return exact_percentiles(rows, keys, "duration_ms", probs, names, extra_aggs=base_aggs())
+                    names: Sequence[str] = ("p50", "p95", "p99"), small_groups: bool = False) -> DataFrame:
+    """Per group: request_count, error_count, avg/max/sum of duration, n and exact percentiles.
+
+    ``small_groups`` suits many groups that are each a small share of the rows.
+    """
+    percentiles = exact_percentiles_of_small_groups if small_groups else exact_percentiles
+    return percentiles(rows, keys, "duration_ms", probs, names, extra_aggs=base_aggs())
 
 
 def metrics_snapshot(rows: DataFrame, seconds: int) -> DataFrame:

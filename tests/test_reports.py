@@ -2,12 +2,14 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanlens.operators.audits import dependency_completeness, metrics_accuracy
 from spanlens.operators.dashboard import dashboard_snapshot
+from spanlens.operators.health import health_timeline, service_health
 from spanlens.operators.latency import latency_breakdown
 from spanlens.operators.metrics import metrics_comparison, service_detail, service_snapshot, service_trend
 from spanlens.operators.spans import assemble_traces
@@ -111,3 +113,17 @@ def test_own_time_equals_a_count_of_milliseconds(spark):
         assert (got[key].span_count, got[key].total_ms) == (n, total)
         assert math.isclose(got[key].own_ms, own, abs_tol=1e-9) and math.isclose(got[key].own_share, own / whole, abs_tol=1e-9)
     assert latency_breakdown(spark.createDataFrame([], SCHEMAS["spans"])).count() == 0
+
+
+def test_timeline_is_the_service_list_of_each_moment(spark):
+    rng = random.Random(2)
+    spans = [span(f"t{i}", 1, rng.choice([0, 15, 30, 60, 75, 120, *range(0, 300, 7)]), rng.choice(["api", "db", None]),
+                  float(rng.randrange(100)), error=rng.random() < 0.2) for i in range(400)]
+    traces = assemble_traces(spark.createDataFrame(spans, SCHEMAS["spans"])).cache()
+    start = datetime(2026, 12, 1, 9, tzinfo=timezone.utc)
+    got = health_timeline(traces, "2026-12-01T09:00:00Z", "2026-12-01T10:30:00Z", "30m", "1h").drop("as_of")
+    want = []
+    for i in range(4):
+        at = start + timedelta(minutes=30 * i)
+        want += service_health(traces.where(F.col("trace_start") < F.lit(at)), at, "1h").collect()
+    assert want and sorted(map(str, got.collect())) == sorted(map(str, want))
