@@ -8,10 +8,12 @@ that read the table they replace are first written to the shared scratch folder.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.functions.timerange import to_instant, utc_date
+from spanlens.functions.timerange import to_instant, ts_lit, utc_date
 from spanlens.operators.health import HEALTH_COLUMNS, multi_range_health
 from spanlens.operators.logs import with_log_date
 from spanlens.operators.metrics import minute_rollup
@@ -40,13 +42,12 @@ def materialize_service_health(traces: DataFrame, as_of, path: str,
     """Compute health for every range at ``as_of`` and store it in the history table.
 
     The table is partitioned by ``as_of_key`` (the instant as text); re-running for one
-    ``as_of`` replaces that partition only, so the history never holds copies.
+    ``as_of`` replaces that partition only, also when there are no rows any more.
     """
     at = to_instant(as_of)
     h = multi_range_health(traces, at, ranges).select(
         F.lit(at).cast("timestamp").alias("as_of"), *[c for c in ["time_range"] + HEALTH_COLUMNS])
-    out = h.withColumn("as_of_key", F.lit(at.strftime("%Y-%m-%dT%H:%M:%SZ")))
-    _write_partitions(out, path, ["as_of_key"])
+    h.write.mode("overwrite").parquet(f"{path}/as_of_key={at.strftime('%Y%m%dT%H%M%S.%fZ')}")
     return read_history(df_session(traces), path)
 
 
@@ -58,8 +59,17 @@ def read_history(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
-def write_minute_rollup(traces: DataFrame, path: str) -> DataFrame:
-    """Store per (service, minute) summaries with KLL sketches, partitioned by UTC date."""
+def write_minute_rollup(traces: DataFrame, path: str, day: date | None = None) -> DataFrame:
+    """Store per (service, minute) summaries with KLL sketches, partitioned by UTC date.
+
+    With ``day`` only that day's traces are read, and only its rows are replaced, also when
+    there are none any more.
+    """
+    if day is not None:
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        traces = traces.where((F.col("trace_start") >= ts_lit(start)) & (F.col("trace_start") < ts_lit(start + timedelta(days=1))))
+        minute_rollup(traces, with_sketch=True).write.mode("overwrite").parquet(f"{path}/minute_date={day.isoformat()}")
+        return traces.sparkSession.read.parquet(path)
     roll = minute_rollup(traces, with_sketch=True).withColumn("minute_date", utc_date(F.col("minute")))
     _write_partitions(roll, path, ["minute_date"])
     return traces.sparkSession.read.parquet(path)

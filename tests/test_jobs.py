@@ -1,6 +1,6 @@
 """Jobs that write tables: repeated loads, late spans, upserts and exports of made-up rows."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +98,20 @@ def test_scratch_space_needs_no_preset_folder(spark):
     calls = spark.createDataFrame([("a", "b", 1, None, "c"), ("b", "c", 1, None, "c")], SCHEMAS["service_calls"])
     assert {r.service_name for r in downstream_reach(calls, "a").collect()} >= {"b", "c"}
     assert critical_impact(spark.createDataFrame([], SCHEMAS["traces"]), calls, "2026-12-01T00:00:00Z").count() == 0
+
+
+def test_reruns_replace_one_day_or_one_moment_only(spark, frame, tmp_path):
+    def table(*starts):
+        return assemble_traces(frame(*[span(f"t{i}", i, at) for i, at in enumerate(starts)]))
+
+    rollup, history = str(tmp_path / "rollup"), str(tmp_path / "history")
+    jobs.write_minute_rollup(table("2026-12-01 10:00:00", "2026-12-02 10:00:00", "2026-12-02 11:00:00"), rollup)
+    again = jobs.write_minute_rollup(table("2026-12-01 09:00:00", "2026-12-02 12:00:00"), rollup, date(2026, 12, 2))
+    assert sorted(str(r.minute) for r in again.collect()) == ["2026-12-01 10:00:00", "2026-12-02 12:00:00"]
+    assert jobs.write_minute_rollup(table(), rollup, date(2026, 12, 2)).count() == 1
+
+    one = table("2026-12-01 10:00:00")
+    for at in ("2026-12-01T10:05:00.25Z", "2026-12-01T10:05:00.5Z", "2026-12-01T10:05:00.5Z"):
+        stored = jobs.materialize_service_health(one, at, history, ["1h"])
+    assert stored.count() == 2
+    assert jobs.materialize_service_health(table(), "2026-12-01T10:05:00.5Z", history, ["1h"]).count() == 1
