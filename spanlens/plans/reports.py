@@ -14,10 +14,10 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.operators import (anomalies, audits, dashboard, feedback, health, latency, logs,
+from spanlens.operators import (anomalies, audits, dashboard, feedback, health, incidents, latency, logs,
                                 metrics, reach, records, root_cause, spans, topology, traces)
 from spanlens.plans import jobs
-from spanlens.session import scratch_path
+from spanlens.session import scratch_path, stored
 from spanlens.sources import catalog
 from spanlens.sources.tables import SCHEMAS, Tables
 
@@ -138,6 +138,12 @@ def threshold_alerts(spark, root):
     return health.threshold_alerts(t.traces, t.alert_rules, p.as_of)
 
 
+def alert_incidents(spark, root):
+    """The incident history table, as written."""
+    t, _ = _ctx(spark, root)
+    return stored(incidents.alert_incidents(t.spans, t.alert_rules, t.app_logs), "alert-incidents")
+
+
 def health_timeline(spark, root):
     t, p = _ctx(spark, root)
     return health.health_timeline(t.traces, p.timeline_start, p.timeline_end, p.timeline_step, "1h")

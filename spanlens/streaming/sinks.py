@@ -30,6 +30,10 @@ class Changelog:
     def all_rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
+    def of_batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """What one batch stored."""
+        return spark.read.schema(schema).parquet(f"{self.path}/batch_id={int(batch_id)}")
+
     def before(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
         """What earlier batches stored."""
         rows = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(self.path)

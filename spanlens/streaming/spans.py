@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spanlens.functions.health import latency_traffic_status
 from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest, rows_not_in
-from spanlens.operators.health import _compare
 from spanlens.functions.timerange import utc_date
 from spanlens.session import path_exists, stored
 from spanlens.sources.tables import SCHEMAS
@@ -46,7 +44,7 @@ def kept_spans(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame
     return _identity(stream).withWatermark("start_time", lateness).dropDuplicates()
 
 
-def _run(df: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None, mode: str = "update"):
+def run_batches(df: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None, mode: str = "update"):
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(handler))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -81,7 +79,7 @@ def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine
         good_log.write(stored(good, "new-spans"), batch_id)
         bad_log.write(stored(bad, "new-bad-spans"), batch_id)
 
-    return _run(stream, "ingest_spans", checkpoint, handle, trigger, mode="append")
+    return run_batches(stream, "ingest_spans", checkpoint, handle, trigger, mode="append")
 
 
 def read_clean_spans(spark: SparkSession, table: str) -> DataFrame:
@@ -114,7 +112,7 @@ def stream_minute_metrics(spark: SparkSession, source: str, table: str, checkpoi
                      F.col("window.end").alias("window_end"), "request_count", "error_count",
                      "avg_duration_ms", "latency_p95")
     log = Changelog(table, MINUTE_KEYS)
-    return _run(out, "minute_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
+    return run_batches(out, "minute_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
 
 
 def stream_trailing_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -130,73 +128,7 @@ def stream_trailing_metrics(spark: SparkSession, source: str, table: str, checkp
                      (F.col("error_count").cast("double") / F.col("request_count")).alias("error_rate"),
                      F.col("p")[0].alias("latency_p50"), F.col("p")[1].alias("latency_p95"))
     log = Changelog(table, MINUTE_KEYS)
-    return _run(out, "trailing_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
-
-
-def stream_hour_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        trigger: dict | None = None, files_per_batch: int | None = None):
-    """Per (service, hour): median latency and span count, the inputs of hourly health."""
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch)).where(F.col("service_name").isNotNull())
-    agg = rows.groupBy(F.window("start_time", "1 hour"), "service_name").agg(
-        F.count(F.lit(1)).alias("request_count"), F.percentile("duration_ms", 0.5).alias("latency_p50"))
-    out = agg.select("service_name", F.col("window.start").alias("hour_start"), "request_count", "latency_p50")
-    log = Changelog(table, ["service_name", "hour_start"])
-    return _run(out, "hour_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
-
-
-def hourly_health(hours: DataFrame) -> DataFrame:
-    """Health of each (service, hour) against the same service's previous hour."""
-    prev = hours.select("service_name", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
-                        F.col("latency_p50").alias("prev_p50"), F.col("request_count").alias("prev_count"))
-    j = hours.join(prev, ["service_name", "hour_start"], "left")
-    return j.select("service_name", "hour_start", "latency_p50",
-                    (F.col("request_count") / F.lit(3600.0)).alias("requests_per_second"),
-                    latency_traffic_status(F.col("latency_p50"), F.col("prev_p50"),
-                                           F.col("request_count"), F.col("prev_count")).alias("health_status"))
-
-
-# --- alerts ---------------------------------------------------------------------------
-
-ALERT_WINDOWS = {"15m": ("15 minutes", 900), "1h": ("1 hour", 3600), "24h": ("24 hours", 86400)}
-
-
-def stream_window_health(spark: SparkSession, source: str, table: str, checkpoint: str, time_range: str,
-                         trigger: dict | None = None, files_per_batch: int | None = None):
-    """Per (service, tumbling window of ``time_range``): the service-health metrics."""
-    length, seconds = ALERT_WINDOWS[time_range]
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    agg = rows.groupBy(F.window("start_time", length), "service_name").agg(
-        *_window_aggs(seconds), F.avg("duration_ms").alias("avg_duration_ms"),
-        F.max("duration_ms").alias("max_duration_ms"),
-        F.percentile("duration_ms", [0.5, 0.95, 0.99]).alias("p"))
-    out = agg.select(
-        F.lit(time_range).alias("time_range"), "service_name", F.col("window.start").alias("window_start"),
-        "request_count", "error_count",
-        (F.col("error_count").cast("double") / F.col("request_count")).alias("error_rate"),
-        (F.col("request_count") / F.lit(float(seconds))).alias("requests_per_second"),
-        "avg_duration_ms", "max_duration_ms", F.col("p")[0].alias("current_latency_p50"),
-        F.col("p")[1].alias("current_latency_p95"), F.col("p")[2].alias("current_latency_p99"))
-    log = Changelog(table, ["time_range", "service_name", "window_start"])
-    return _run(out, f"window_health_{time_range}", checkpoint, lambda b, i: log.write(b, i), trigger)
-
-
-ALERT_METRICS = ["request_count", "error_count", "error_rate", "requests_per_second", "avg_duration_ms",
-                 "max_duration_ms", "current_latency_p50", "current_latency_p95", "current_latency_p99"]
-
-
-def window_breaches(windows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Breaches of enabled rules against per-window health rows."""
-    arr = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                    for m in ALERT_METRICS])
-    values = windows.select("time_range", "service_name", "window_start", F.explode(arr).alias("x")).select(
-        "time_range", "service_name", "window_start", "x.metric", "x.value")
-    live = rules.where(F.col("enabled") & F.col("threshold").isNotNull()).select(
-        "rule_id", F.col("service_name").alias("rule_service"), "metric", "comparator", "threshold",
-        "time_range", "severity")
-    j = values.join(live, ["time_range", "metric"]).where(
-        F.col("rule_service").isNull() | (F.col("rule_service") == F.col("service_name")))
-    return j.where(_compare(F.col("comparator"), F.col("value"), F.col("threshold"))).select(
-        "rule_id", "service_name", "window_start", "metric", "value", "threshold", "severity")
+    return run_batches(out, "trailing_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
 
 
 # --- trace sessions -------------------------------------------------------------------
@@ -277,7 +209,7 @@ def stream_assemble_traces(spark: SparkSession, source: str, table: str, checkpo
     sessions = slim.groupBy("trace_id").applyInPandasWithState(
         _sessions, SESSION_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     log = Changelog(table)
-    return _run(sessions, "assemble_traces", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
+    return run_batches(sessions, "assemble_traces", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
 
 
 def current_sessions(log_rows: DataFrame) -> DataFrame:
@@ -354,7 +286,7 @@ def stream_service_edges(spark: SparkSession, source: str, table: str, checkpoin
     deltas = slim.groupBy("trace_id").applyInPandasWithState(
         _edge_deltas, DELTA_SCHEMA, EDGE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     log = Changelog(table)
-    return _run(deltas, "service_edges", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
+    return run_batches(deltas, "service_edges", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
 
 
 def edge_table(deltas: DataFrame) -> DataFrame:
