@@ -8,7 +8,7 @@ windows AS (
          quantile_cont(duration_ms, 0.5) AS current_latency_p50,
          quantile_cont(duration_ms, 0.95) AS current_latency_p95,
          quantile_cont(duration_ms, 0.99) AS current_latency_p99
-  FROM rows, ranges GROUP BY ALL),
+  FROM rows, ranges GROUP BY time_range, len, service_name, w),
 vals AS (UNPIVOT windows ON request_count, error_count, error_rate, requests_per_second, avg_duration_ms,
   max_duration_ms, current_latency_p50, current_latency_p95, current_latency_p99 INTO NAME metric VALUE value),
 breaches AS (
