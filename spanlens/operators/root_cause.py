@@ -37,10 +37,14 @@ def call_failures(spans: DataFrame, since) -> DataFrame:
     children = (rows.where(F.col("parent_span_id").isNotNull())
                 .groupBy("trace_id", F.col("parent_span_id").alias("link"), F.col("service_name").alias("callee"))
                 .agg(F.count(F.lit(1)).alias("nc"), F.sum(error_flag()).alias("ne")))
-    return (children.join(parents, ["trace_id", "link"])
-            .groupBy("caller", "callee")
-            .agg(F.sum(F.col("nc") * F.col("np")).alias("calls"),
-                 F.sum(F.col("ne") * F.col("np")).alias("failed_calls")))
+    pairs = children.join(parents, ["trace_id", "link"]).select(
+        "caller", "callee", (F.col("nc") * F.col("np")).alias("calls"), (F.col("ne") * F.col("np")).alias("failed_calls"))
+    # A span that names itself as its parent meets itself in the join; that is no call.
+    itself = rows.where(F.col("parent_span_id") == F.col("span_id")).select(
+        F.col("service_name").alias("caller"), F.col("service_name").alias("callee"),
+        F.lit(-1).alias("calls"), (-error_flag()).alias("failed_calls"))
+    return pairs.unionByName(itself).groupBy("caller", "callee").agg(
+        F.sum("calls").alias("calls"), F.sum("failed_calls").alias("failed_calls")).where(F.col("calls") > 0)
 
 
 def root_cause_candidates(traces: DataFrame, edges: DataFrame, spans: DataFrame, as_of,

@@ -4,6 +4,7 @@ cleaning raw span deliveries and deriving service dependency edges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,12 @@ def distinct_span_rows(spans: DataFrame) -> DataFrame:
     return spans.select(*_identity_columns(spans)).dropDuplicates()
 
 
+def row_key(columns: Sequence[str]) -> Column:
+    """A digest that two rows share only if they are equal in all these columns."""
+    return F.sha2(F.concat_ws("\x1f", *[
+        F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in columns]), 256)
+
+
 def rows_not_in(spans: DataFrame, current: DataFrame) -> DataFrame:
     """Distinct clean span rows that ``current`` doesn't hold; nulls equal nulls.
 

@@ -18,7 +18,7 @@ from spanlens.functions.health import latency_traffic_status
 from spanlens.functions.timerange import TIME_RANGES, hour, minute
 from spanlens.operators.incidents import window_breaches, window_metrics
 from spanlens.operators.metrics import grouped_metrics
-from spanlens.operators.spans import distinct_span_rows
+from spanlens.operators.spans import distinct_span_rows, row_key
 from spanlens.streaming.sinks import Changelog
 from spanlens.streaming.spans import read_span_stream, run_batches
 
@@ -75,8 +75,7 @@ class OnTimeSpans:
         found = batch.agg(F.max(F.unix_micros("start_time"))).first()[0]
         after = before if found is None else max(before, found)
         rows = distinct_span_rows(on_time_rows(batch, before))
-        others = [c for c in rows.columns if c not in MEASURED]
-        key = F.sha2(F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in others]), 256)
+        key = row_key([c for c in rows.columns if c not in MEASURED])
         self.rows.write(rows.select(*MEASURED, key.alias("row_key"), F.floor(
             F.unix_micros("start_time") / HOUR).alias("start_hour")), batch_id)
         self.newest.write(spark.createDataFrame([(after,)], "newest long").coalesce(1), batch_id)

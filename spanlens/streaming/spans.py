@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest, rows_not_in
+from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest, row_key, rows_not_in
 from spanlens.functions.timerange import utc_date
 from spanlens.session import path_exists, stored
 from spanlens.sources.tables import SCHEMAS
@@ -204,7 +204,7 @@ def stream_assemble_traces(spark: SparkSession, source: str, table: str, checkpo
     covered by a later, larger row of the same trace and ``current_sessions`` drops them.
     """
     rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    ident = F.sha2(F.to_json(F.struct(*[c for c in rows.columns])), 256)
+    ident = row_key(rows.columns)
     slim = rows.select("trace_id", "start_time", "service_name", "duration_ms", "is_error", ident.alias("ident"))
     sessions = slim.groupBy("trace_id").applyInPandasWithState(
         _sessions, SESSION_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
@@ -281,7 +281,7 @@ def stream_service_edges(spark: SparkSession, source: str, table: str, checkpoin
     sum per pair.
     """
     rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    ident = F.sha2(F.to_json(F.struct(*[c for c in rows.columns])), 256)
+    ident = row_key(rows.columns)
     slim = rows.select("trace_id", "start_time", "span_id", "parent_span_id", "service_name", ident.alias("ident"))
     deltas = slim.groupBy("trace_id").applyInPandasWithState(
         _edge_deltas, DELTA_SCHEMA, EDGE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
