@@ -19,7 +19,7 @@ def _batch(i):
     for k in range(40):
         start = T0 + timedelta(minutes=i * 30 + k % 7, seconds=k)
         trace = f"t{k % 9}"
-        rows.append((trace, f"s{i}-{k}", None if k % 5 == 0 else f"s{i}-{k - 1}",
+        rows.append((trace, f"s{i}-{k}", None if k % 5 == 0 else f"s{i}-{k - 9}",
                      None if k == 13 else f"svc{k % 3}", "GET /a", start, float(k % 11) - (1 if k == 7 else 0),
                      k % 4 == 0, 200, start + timedelta(minutes=1), '{"k": %d}' % k))
     rows.append(rows[3])
