@@ -3,114 +3,142 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.llm.alignment import local_alignment
+from spanlens.llm.alignment import Alignment, local_alignment
 from spanlens.llm.word_windows import HashIndex, plain_words, window_hashes, word_hashes
-from spanlens.session import stored
 
-SEED_WORDS = 4
-COMMON_FACTOR = 10
+MIN_WORDS = 4
 MIN_SIMILARITY = 0.5
+SHARED_PAIRS = 3
 BLOCK_CHARACTERS = 50_000_000
+REMEMBERED_PASSAGES = 1000
 
 
-def _seed_table(items: pd.DataFrame, seed_words: int) -> pd.DataFrame:
-    """One row per item and distinct seed."""
-    parts = []
-    for row in items.itertuples():
-        seeds = np.unique(window_hashes(word_hashes(plain_words(row.item_text)), seed_words)).view(np.int64)
-        parts.append(pd.DataFrame({"item_id": row.item_id, "seed": seeds}))
-    return pd.concat(parts) if parts else pd.DataFrame({"item_id": [], "seed": []})
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start to its stop (exclusive), one range after the other."""
+    sizes = stops - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _passages(docs: DataFrame, seeds: np.ndarray, reach: int, seed_words: int) -> DataFrame:
-    """Stretches of documents around seeds, with the seeds in them.
+class ItemIndex:
+    """Benchmark items by pairs of neighbouring words.
 
-    A stretch spans hits less than ``reach`` words apart and ``reach`` words on each side.
+    A passage with score s (equal words less edits) has at most one more run of equal words than
+    edits, so at least s - 1 pairs of neighbours are the item's too.  An item of n pairs that
+    needs p of them can miss n - p at most: any n - p + 3 of its pairs hold three that the
+    passage has.  So it is enough to look up that many, the ones fewest items have.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = HashIndex(shared.value)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
-                words = word_hashes(plain_words(text))
-                grams = window_hashes(words, seed_words)
-                at = index.find(grams)
-                for hits in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1) if len(at) else []:
-                    first = max(0, int(hits[0]) - reach)
-                    stretch = words[first:int(hits[-1]) + seed_words + reach]
-                    rows.append((doc_id, first, stretch.view(np.int64), np.unique(grams[hits]).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "first", "words", "seeds"])
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(cut, f"id {id_type}, first long, words array<long>, seeds array<long>")
+
+    def __init__(self, texts: list[str], min_similarity: float, min_words: int):
+        words = [word_hashes(plain_words(text)) for text in texts]
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        self.words = np.concatenate([*words, np.empty(0, np.uint64)])
+        self.bounds = np.append(0, np.cumsum(sizes))
+        self.least = np.maximum(np.ceil(min_similarity * sizes - 1e-9).astype(np.int64), max(min_words, SHARED_PAIRS + 1))
+        self.spans = 2 * sizes - self.least
+        pairs = [window_hashes(w, 2) for w in words]
+        owners = np.repeat(np.arange(len(words)), [len(p) for p in pairs])
+        pairs = np.concatenate([*pairs, np.empty(0, np.uint64)])
+        _, at, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        order = np.lexsort((counts[at], owners))
+        firsts = np.searchsorted(owners, np.arange(len(words)))
+        needed = np.where(sizes >= self.least, sizes - self.least + SHARED_PAIRS, 0)
+        chosen = order[_ranges(firsts, firsts + needed)]
+        listed = np.unique(np.rec.fromarrays([pairs[chosen], owners[chosen]], names="pair,item"))
+        self.items = listed["item"].copy()
+        self.pairs, starts = np.unique(listed["pair"], return_index=True)
+        self.starts = np.append(starts, len(listed))
+        self.filter = HashIndex(self.pairs)
+
+    def item(self, number: int) -> np.ndarray:
+        """The word hashes of an item."""
+        return self.words[self.bounds[number]:self.bounds[number + 1]]
+
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, first word, end) of each stretch that may hold a copy of the item."""
+        pairs = window_hashes(words, 2)
+        at = self.filter.find(pairs)
+        if len(at) < SHARED_PAIRS:
+            return
+        known = np.searchsorted(self.pairs, pairs[at])
+        items = self.items[_ranges(self.starts[known], self.starts[known + 1])]
+        at = np.repeat(at, self.starts[known + 1] - self.starts[known])
+        order = np.argsort(items, kind="stable")
+        items, at = items[order], at[order]
+        last = SHARED_PAIRS - 1
+        near = np.flatnonzero((items[last:] == items[:-last]) & (at[last:] - at[:-last] < self.spans[items[last:]]))
+        if not len(near):
+            return
+        apart = (np.diff(items[near]) != 0) | (np.diff(at[near]) > 2 * self.spans[items[near[1:]]])
+        for group in np.split(near, np.flatnonzero(apart) + 1):
+            number = int(items[group[0]])
+            span = int(self.spans[number])
+            first, end = max(0, int(at[group[0]]) - span), int(at[group[-1] + last]) + 2 + span
+            shared = np.cumsum(np.append(0, np.isin(pairs[first:end], window_hashes(self.item(number), 2))))
+            if (shared[span:] - shared[:-span]).max(initial=shared[-1] if len(shared) <= span else 0) \
+                    >= self.least[number] - 1:
+                yield number, first, min(end, len(words))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                             text_column: str = "text", item_column: str = "item_id",
-                            item_text_column: str = "text", seed_words: int = SEED_WORDS,
+                            item_text_column: str = "text", min_words: int = MIN_WORDS,
                             min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    Case and punctuation don't count.  Runs of ``seed_words`` words lead from documents to
-    items; those over ten times as frequent in the documents as their item's median run are
-    left out as common phrases.  Smith-Waterman alignment then compares the passage with the
-    item: ``similarity`` is its score (equal words less changed, missing and extra ones) per
-    word of the item, ``start_word`` and ``end_word`` bound the passage.  An item held several
-    times counts once, by its best passage.
+    Case and punctuation don't count.  Smith-Waterman alignment compares an item with every
+    passage that shares enough pairs of neighbouring words with it to reach the limit, however
+    common they are: ``similarity`` is its score (equal words less changed, missing and extra
+    ones) per word of the item, ``start_word`` and ``end_word`` bound the passage.  An item held
+    several times counts once, by its best passage.  A score under ``min_words`` (4 at least)
+    never counts, so shorter items match nothing.
 
-    Items go through the documents in blocks of bounded size.  Null texts and items shorter
-    than ``seed_words`` match nothing; rows with a null id are reported under it; repeated rows
-    give one result.  An empty table on either side gives an empty result.
+    Items go through the documents in blocks of bounded size.  Null texts match nothing; rows
+    with a null id are reported under it; repeated rows give one result.  An empty table on
+    either side gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("item_text")).where(
-        F.col("item_text").isNotNull())
-    spark = docs.sparkSession
+        F.col("item_text").isNotNull() & F.col("item_id").isNotNull())
     item_type = items.schema["item_id"].dataType.simpleString()
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for row in batch.itertuples():
-                item = word_hashes(plain_words(row.item_text))
-                found = local_alignment(item, np.asarray(row.words, np.int64).view(np.uint64))
-                if found.score >= min_similarity * len(item):
-                    rows.append((row.id, row.item_id, found.score / len(item), row.first + found.start,
-                                 row.first + found.end))
-            yield pd.DataFrame(rows, columns=["id", "item_id", "similarity", "start_word", "end_word"])
+    def search(rows: list) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(
+            ([r.item_id for r in rows], ItemIndex([r.item_text for r in rows], min_similarity, min_words)))
+
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids, index = shared.value
+
+            @lru_cache(REMEMBERED_PASSAGES)
+            def aligned(number: int, passage: bytes) -> Alignment:
+                return local_alignment(index.item(number), np.frombuffer(passage, np.uint64))
+
+            for batch in batches:
+                found = []
+                for doc_id, text in zip(batch["id"], batch["text"], strict=True):
+                    words = word_hashes(plain_words(text))
+                    for number, first, end in index.passages(words):
+                        match = aligned(number, words[first:end].tobytes())
+                        if match.score >= index.least[number]:
+                            found.append((doc_id, ids[number], match.score / len(index.item(number)),
+                                          first + match.start, first + match.end))
+                yield pd.DataFrame(found, columns=["id", "item_id", "similarity", "start_word", "end_word"])
+
+        return texts.mapInPandas(
+            find, f"id {id_type}, item_id {item_type}, similarity double, start_word long, end_word long")
 
     characters = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
     blocks = characters // BLOCK_CHARACTERS + 1
-    results = []
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_text"), F.lit(blocks)) == block)
-        local = chosen.toPandas()
-        table = _seed_table(local, seed_words)
-        reach = max([len(plain_words(t)) for t in local["item_text"]], default=0)
-        hashes = table["seed"].to_numpy(dtype=np.int64).view(np.uint64)
-        passages = stored(_passages(texts, hashes, reach, seed_words), "benchmark-passages")
-        hits = passages.withColumn("seed", F.explode("seeds")).select("id", "first", "seed")
-        item_seeds = stored(spark.createDataFrame(table, f"item_id {item_type}, seed long"), "benchmark-seeds")
-        counted = item_seeds.join(hits.groupBy("seed").agg(F.count("*").alias("n")), "seed").withColumn(
-            "median", F.median("n").over(Window.partitionBy("item_id")))
-        rare = counted.where(F.col("n") <= COMMON_FACTOR * F.col("median")).select("item_id", "seed")
-        pairs = stored(hits.join(rare, "seed").select("id", "first", "item_id").distinct(), "benchmark-pairs")
-        same = pairs["id"].eqNullSafe(passages["id"]) & (pairs["first"] == passages["first"])
-        results.append(pairs.join(passages, same).select(passages["id"], passages["first"], "words", "item_id")
-                       .join(chosen, "item_id").mapInPandas(
-            align, f"id {id_type}, item_id {item_type}, similarity double, start_word long, end_word long"))
-    found = results[0]
-    for more in results[1:]:
-        found = found.union(more)
+    found = reduce(DataFrame.union, [
+        search(items.where(F.pmod(F.xxhash64("item_text"), F.lit(blocks)) == block).collect())
+        for block in range(blocks)])
     best = F.max_by(F.struct("similarity", "start_word", "end_word"), F.struct("similarity", -F.col("start_word")))
     return found.groupBy("id", "item_id").agg(best.alias("best")).select(
         F.col("id").alias(id_column), F.col("item_id").alias(item_column), "best.*")

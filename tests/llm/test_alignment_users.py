@@ -57,6 +57,14 @@ def test_exact_and_edited_copies_of_items_are_found(spark):
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    item = [f"item{i}" for i in range(40)]
+    copies = [[f"changed{k}" if i % 8 == 5 else word for i, word in enumerate(item)] for k in range(3000)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate([item, *copies])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert find_benchmark_passages(docs, benchmark).count() == 3001
+
+
 def test_license_notices(spark):
     filler = "some made up words stand here " * 30
     texts = {1: filler + "Released under the MIT License.\n" + filler + "licensed under cc by-nc 4.0", 2: filler, 3: None,
