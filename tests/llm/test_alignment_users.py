@@ -65,6 +65,29 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert find_benchmark_passages(docs, benchmark).count() == 3001
 
 
+def test_copies_without_four_equal_words_in_a_row_are_found(spark):
+    item = [f"item{i}" for i in range(40)]
+    spread = " ".join(word + " extra" * (i % 3 == 2) for i, word in enumerate(item))
+    docs = spark.createDataFrame([(1, "before it " + spread + " after it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).first()
+    assert (found.item_id, found.similarity, found.start_word, found.end_word) == (7, 27 / 40, 2, 53)
+
+
+def test_every_text_over_the_limit_is_found(spark):
+    rng = random.Random(3)
+    items = [rng.choices(range(5), k=rng.randint(1, 30)) for _ in range(40)]
+    texts = [rng.choices(range(5), k=rng.randint(0, 60)) for _ in range(150)]
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if best_score(item, text) >= max(4, len(item) / 2)}
+
+    def table(lists, columns):
+        return spark.createDataFrame([(i, " ".join(map(str, words))) for i, words in enumerate(lists)], columns)
+
+    got = find_benchmark_passages(table(texts, "doc_id long, text string"), table(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) > 100
+
+
 def test_license_notices(spark):
     filler = "some made up words stand here " * 30
     texts = {1: filler + "Released under the MIT License.\n" + filler + "licensed under cc by-nc 4.0", 2: filler, 3: None,
