@@ -35,6 +35,7 @@ class LicenseIndex:
     def __init__(self, notices: Mapping[str, Sequence[str]]):
         self.wordings = [(name, word_hashes(plain_words(text)))
                          for name, texts in notices.items() for text in texts]
+        self.known = [frozenset(words.tolist()) for _, words in self.wordings]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.wordings):
             for place, gram in zip(*(a.tolist() for a in winnowed(words)), strict=True):
@@ -59,6 +60,9 @@ class LicenseIndex:
             name, wording = self.wordings[number]
             first = max(0, diagonal - 2 * BAND)
             part = words[first:max(0, diagonal + len(wording) + 2 * BAND)]
+            # A score can't exceed the number of words that the wording has too.
+            if sum(map(self.known[number].__contains__, part.tolist())) < min_coverage * len(wording):
+                continue
             match: Alignment = local_alignment(wording, part, diagonal - first, 2 * BAND)
             if match.score >= min_coverage * len(wording):
                 found.append((match.score, name, match.score / len(wording), first + match.start, first + match.end))

@@ -6,7 +6,8 @@ import numpy as np
 
 from spanlens.llm.alignment import local_alignment
 from spanlens.llm.decontamination import find_benchmark_passages
-from spanlens.llm.licenses import scan_licenses
+from spanlens.llm.license_texts import NOTICES
+from spanlens.llm.licenses import MIN_COVERAGE, LicenseIndex, scan_licenses
 
 
 def best_score(a, b):
@@ -104,3 +105,30 @@ def test_license_notices(spark):
     spans = {(r.doc_id, r.license): (r.start_word, r.end_word, r.coverage) for r in got}
     assert spans[1, "mit"] == (180, 185, 1.0) and 0.8 < spans[7, "mit"][2] < 1 and spans[7, "mit"][0] == 3000
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_licenses_are_told_from_their_neighbours():
+    index = LicenseIndex(NOTICES)
+
+    def found(text):
+        return [name for name, *_ in index.find(text, MIN_COVERAGE)]
+
+    for name, wordings in NOTICES.items():
+        for wording in wordings:
+            assert found(f"before it {wording} after it") == [name], wording
+    gpl = ("Frob is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+           "any later version. Frob is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+           "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public "
+           "License for more details.")
+    assert [found(gpl.format(version)) for version in (2, 3)] == [["gpl-2.0"], ["gpl-3.0"]]
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+           "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+           "other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE AUTHOR ''AS IS'' AND ANY "
+           "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+           "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+    names = ("3. Neither the name of Frob nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission. ")
+    assert [found(bsd.format(clause)) for clause in ("", names)] == [["bsd-2-clause"], ["bsd-3-clause"]]
