@@ -13,7 +13,35 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 ADDRESS = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-ACCOUNT = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+
+# Characters of an account number by country, without spaces.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Two letters and two digits, then groups of four up to the country's length.
+
+    Numbers of other countries reach as far as groups follow.
+    """
+    parts = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        parts.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    known = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    parts.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(parts)})\b"
+
+
+ACCOUNT = _account_pattern()
+ACCOUNT_START = f"(?={ACCOUNT})[A-Z]{{2}}[0-9]{{2}}"
+ACCOUNT_CHARACTERS = 50
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 LOCAL_PHONE = r"(?<![0-9+(-])(?<![0-9][ -])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])"
 
@@ -85,6 +113,22 @@ def _matches(text: Column, pattern: str) -> Column:
         let(F.arrays_zip(between.alias("gap"), found.alias("found")), walk))
 
 
+def _accounts(text: Column) -> Column:
+    """Account numbers whose check holds.  One that fails doesn't hide another that starts in it."""
+    def whole(start: Column) -> Column:
+        ahead = F.substr(text, start["start"] + 1, F.lit(ACCOUNT_CHARACTERS))
+        return let(F.regexp_extract(ahead, ACCOUNT, 0), lambda found: F.struct(
+            start["start"].alias("start"), (start["start"] + F.length(found)).alias("end"), found.alias("found")))
+
+    def add(spans: Column, span: Column) -> Column:
+        free = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) <= span["start"]
+        return F.when(free, F.concat(spans, F.array(span))).otherwise(spans)
+
+    valid = F.filter(F.transform(_matches(text, ACCOUNT_START), whole),
+                     lambda s: _passes_mod_97(F.replace(s["found"], F.lit(" "), F.lit(""))))
+    return F.aggregate(valid, F.array().cast("array<struct<start:int,end:int,found:string>>"), add)
+
+
 def _candidates(text: Column) -> dict[str, Column]:
     """Per kind the checked matches; a pattern only runs over texts that hold its signs."""
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
@@ -100,7 +144,7 @@ def _candidates(text: Column) -> dict[str, Column]:
         "card": run(CARD, long_number, lambda s: let(_digits(s), lambda d: F.when(
             F.length(d).between(14, 19), _passes_luhn(d)).otherwise(F.lit(False)))),
         "phone": run(PHONE, F.contains(text, F.lit("+")), lambda s: F.length(_digits(s)).between(10, 15)),
-        "iban": run(ACCOUNT, digits, lambda s: _passes_mod_97(F.replace(s, F.lit(" "), F.lit("")))),
+        "iban": F.when(text.rlike("[A-Z]{2}[0-9]{2}"), _accounts(text)).otherwise(none),
         "ssn": run(SOCIAL, long_number, lambda s: ~s.rlike("^(000|666|9)|-00-|0000$")),
         "local_phone": run(LOCAL_PHONE, long_number, lambda s: F.lit(True)),
     }

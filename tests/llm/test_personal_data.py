@@ -58,6 +58,17 @@ def test_checksums_and_context_add_spans(spark):
     assert {r.text: [s.kind for s in r.personal_data] for r in find_personal_data(docs).collect()} == cases
 
 
+def test_account_numbers_end_at_their_country_length(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+               "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466"]
+    texts = [f"IBAN {number} {after}" for number in numbers for after in ("BIC ABCDEFGH", "2024 ok", "")]
+    texts += [f"ES82 {numbers[0]} BIC", f"{numbers[1]} {numbers[2]} EUR"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: [r.text[s.start:s.end] for s in r.personal_data if s.kind == "iban"]
+           for r in find_personal_data(docs).collect()}
+    assert got == {**{i: [numbers[i // 3]] for i in range(18)}, 18: [numbers[0]], 19: numbers[1:3]}
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([("😀 mail a@b.cd or call +1 212 555 0100!",), ("none",), (None,)], "text string")
     got = find_personal_data(docs).select(redact(F.col("text"), F.col("personal_data")).alias("t")).collect()
