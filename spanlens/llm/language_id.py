@@ -10,9 +10,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlens.llm.columns import held_out
 from spanlens.llm.word_windows import portions
 from spanlens.llm.worker import kept
 
@@ -249,11 +250,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "d
     return docs.select(F.col(id_column), found.alias("found")).select(id_column, "found.*")
 
 
-def held_out(id_column: str = "doc_id") -> Column:
-    """True for the fifth of all ids whose labels are kept from the model."""
-    return F.coalesce(F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
-
-
 def document_languages(spark, root: str) -> DataFrame:
     """Language of every text in ``documents``, learnt from the labels not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
