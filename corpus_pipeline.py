@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.llm.byte_bpe import decode_tokens, encode_texts
-from spanlens.llm.columns import let
+from spanlens.llm.columns import held_out, let
 from spanlens.llm.decontamination import find_benchmark_passages
-from spanlens.llm.language_id import held_out, language_of, learn_languages
+from spanlens.llm.language_id import language_of, learn_languages
 from spanlens.llm.personal_data import personal_data_in, redact
 from spanlens.llm.simhash import near_duplicate_groups
 from spanlens.session import stored
