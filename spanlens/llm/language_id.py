@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spanlens.llm.columns import held_out
 from spanlens.llm.word_windows import portions
-from spanlens.llm.worker import kept
+from spanlens.llm.worker import for_task
 
 PIECES_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
@@ -25,8 +25,11 @@ SIGNS = ".,;:!?\"'()[]{}<>*#$%&|/\\-_+=~0123456789"
 TEXTS_PER_LANGUAGE = 2_000
 SMOOTHING = 0.1
 RARE_CHARACTER = 1e-9
-LONGEST_WORD = 40
-CACHED_WORDS = 250_000
+# Words up to this length are scored together by length.  Their chances stay within doubles.
+SHORT_WORD = 32
+CACHED_WORDS = 100_000
+CACHED_CHARACTERS = 2_000_000
+PORTION_CHARACTERS = 1_000_000
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 18
@@ -94,13 +97,23 @@ class WordScorer:
         self.probabilities = np.concatenate([model.probabilities, none])
         self.cache: dict[str, int] = {}
         self.scores = np.zeros((1, len(model.languages)), dtype=np.float32)
+        self.characters = 0
+
+    def forget(self) -> None:
+        self.cache.clear()
+        self.scores = self.scores[:1]
+        self.characters = 0
 
     def forward(self, words: list[str]) -> np.ndarray:
         """log P(word | language), the sum over all segmentations, by the forward algorithm."""
         result = np.zeros((len(words), len(self.model.languages)))
         by_length: dict[int, list[int]] = {}
         for i, word in enumerate(words):
-            by_length.setdefault(len(word), []).append(i)
+            if len(word) <= SHORT_WORD:
+                by_length.setdefault(len(word), []).append(i)
+        long = sorted((i for i, word in enumerate(words) if len(word) > SHORT_WORD), key=lambda i: -len(words[i]))
+        if long and self.model.languages:
+            result[long] = self._forward_long([words[i] for i in long])
         for length, rows in by_length.items():
             if length:
                 for start in range(0, len(rows), 20_000):
@@ -128,10 +141,64 @@ class WordScorer:
             reached.append(total)
         return np.log(reached[-1])
 
+    def _forward_long(self, words: list[str]) -> np.ndarray:
+        """``forward`` for words of any length, the longest first.
+
+        The chances of the last few places are scaled up again and again, and the logarithms of
+        the factors added to the result, so that they never vanish.
+        """
+        longest, languages = self.table.longest, len(self.model.languages)
+        stops = np.array([len(word) + 1 for word in words])
+        result = np.zeros((len(words), languages))
+        reached = np.zeros((longest, len(words), languages))
+        reached[-1] = 1
+        factor = np.zeros((len(words), languages))
+        begin = 0
+        while begin < stops[0]:
+            active = int((stops > begin).sum())
+            width = min(int(stops[0]) - begin, max(1, 50_000 // (active * languages)))
+            reached, factor = reached[:, :active], factor[:active]
+            chances = self._piece_chances(words[:active], begin, width)
+            reached = np.concatenate([reached, np.empty((width, active, languages))])
+            for step in range(width):
+                now = longest + step
+                np.einsum("lwk,lwk->wk", reached[step:now], chances[:, step], out=reached[now])
+                if step % 8 == 7 or step == width - 1:
+                    peak = reached[now].copy()
+                    reached[step + 1:now + 1] /= peak
+                    factor += np.log(peak)
+                first, last = np.searchsorted(-stops, [-(begin + step + 1), -(begin + step)])
+                if first < last:
+                    result[first:last] = np.log(reached[now, first:last]) + factor[first:last]
+            reached = reached[-longest:]
+            begin += width
+        return result
+
+    def _piece_chances(self, words: list[str], begin: int, width: int) -> np.ndarray:
+        """[length, stop, word, language]: the chance of the piece of each length, longest first,
+        that ends at each of ``width`` stops."""
+        longest, none = self.table.longest, len(self.model.pieces)
+        before = longest - 1
+        text = "".join([(WORD_START + word)[max(0, begin - before):begin + width].rjust(
+            before + min(width, len(word) + 1 - begin), "\0").ljust(before + width, "\0") for word in words])
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(
+            len(words), before + width).T.astype(np.uint64)
+        hashes = np.zeros((width, len(words)), dtype=np.uint64)
+        chances = np.empty((longest, width, len(words), len(self.model.languages)))
+        power = 1
+        for length in range(1, longest + 1):
+            hashes += letters[longest - length:longest - length + width] * np.uint64(power)
+            power = power * int(FACTOR) % (1 << 64)
+            piece = self.table.find(hashes.ravel()).reshape(hashes.shape)
+            chances[longest - length] = self.probabilities[piece]
+            if length == 1:
+                chances[longest - 1][piece == none] = RARE_CHARACTER
+        return chances
+
     def score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
         languages, chances = [], []
-        for portion in portions(texts):
+        for portion in portions(texts, PORTION_CHARACTERS):
             found = self._score(portion)
             languages += found[0]
             chances += found[1]
@@ -139,25 +206,15 @@ class WordScorer:
 
     def _score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         split = [(text or "").lower().split() for text in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-            self.scores = self.scores[:1]
+        if len(self.cache) > CACHED_WORDS or self.characters > CACHED_CHARACTERS:
+            self.forget()
         new = {word for words in split for word in words if word not in self.cache}
-        parts: dict[str, int] = {}
-        cut = {}
-        for word in new:
-            clean = _clean(word)
-            cut[word] = [parts.setdefault(clean[i:i + LONGEST_WORD], len(parts))
-                         for i in range(0, len(clean), LONGEST_WORD)]
-        scores = self.forward(list(parts))
-        added = np.zeros((len(cut), len(self.model.languages)), dtype=np.float32)
-        for i, (word, found) in enumerate(cut.items()):
+        clean: dict[str, int] = {}
+        for i, word in enumerate(new):
             self.cache[word] = len(self.scores) + i
-            if len(found) == 1:
-                added[i] = scores[found[0]]
-            elif found:
-                added[i] = scores[found].sum(axis=0)
-        self.scores = np.concatenate([self.scores, added])
+            self.characters += len(word)
+        at = [clean.setdefault(_clean(word), len(clean)) for word in new]
+        self.scores = np.concatenate([self.scores, self.forward(list(clean))[at].astype(np.float32)])
         languages, chances = [], []
         get = self.cache.__getitem__
         for text, words in zip(texts, split, strict=True):
@@ -230,11 +287,12 @@ def language_of(spark: SparkSession, model: LanguageModel):
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        scorer = kept(("language", id(model)), lambda: WordScorer(model))
-        languages, scores = scorer.score(texts.tolist())
-        return pd.DataFrame({"lang_pred": languages, "score": scores})
+        with for_task(("language", id(model)), lambda: WordScorer(model)) as scorer:
+            for texts in batches:
+                languages, scores = scorer.score(texts.tolist())
+                yield pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return run
 

@@ -56,6 +56,8 @@ CONTEXT = {
     "local_phone": "phone|tel|call|mobile|fax",
 }
 CONTEXT_CHARACTERS = 40
+# Matches whose positions are worked out in one go.
+BLOCK = 256
 CONTEXT_BONUS = 0.3
 THRESHOLD = 0.5
 
@@ -101,16 +103,32 @@ def _matches(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
-    def add(spans: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(spans, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["found"])).alias("end"), pair["found"].alias("found"))))
+    def walk(pairs: Column, begin: Column) -> Column:
+        def add(spans: Column, pair: Column) -> Column:
+            start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], begin) + F.length(pair["gap"])
+            return F.concat(spans, F.array(F.struct(
+                start.alias("start"), (start + F.length(pair["found"])).alias("end"), pair["found"].alias("found"))))
 
-    def walk(pairs: Column) -> Column:
-        return F.aggregate(F.filter(pairs, lambda p: p["found"].isNotNull()), none, add)
+        return F.aggregate(pairs, none, add)
+
+    def length(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["found"]))
+
+    def in_blocks(pairs: Column) -> Column:
+        """Adding to an array copies it, so long lists are walked in blocks that are joined once."""
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)),
+                             lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+        begins = F.array(F.lit(0))
+        return let(blocks, lambda found: let(
+            F.aggregate(found, begins, lambda at, b: F.concat(at, F.array(F.element_at(at, F.lit(-1)) + length(b)))),
+            lambda at: F.flatten(F.transform(found, lambda b, i: walk(b, F.get(at, i))))))
+
+    def placed(pairs: Column) -> Column:
+        return F.when(F.size(pairs) <= BLOCK, walk(pairs, F.lit(0))).otherwise(in_blocks(pairs))
 
     return F.when(F.size(found) == 0, none).otherwise(
-        let(F.arrays_zip(between.alias("gap"), found.alias("found")), walk))
+        let(F.filter(F.arrays_zip(between.alias("gap"), found.alias("found")), lambda p: p["found"].isNotNull()),
+            placed))
 
 
 def _accounts(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spanlens.llm.worker import kept
+from spanlens.llm.worker import for_task
 from spanlens.session import checkpoint_dir, scratch_path, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -25,10 +25,11 @@ CACHED_WORDS = 400_000
 
 
 class WordEncoder(dict):
-    """Packed 16-bit ids per lower-case word; asks the tokenizer only for new words.
+    """Packed 16-bit ids per word; asks the tokenizer only for new words.
 
     The tokenizer drops white space and lets no token cross it, so a text's ids are those of
-    its words.  It lower-cases texts itself, so doing that first for A-Z changes nothing.
+    its words.  It lower-cases texts itself, after it has put letters and the marks on them
+    together.  So only words of ASCII alone can be lower-cased first without a change.
     """
 
     def __init__(self, definition: bytes):
@@ -39,7 +40,14 @@ class WordEncoder(dict):
             raise ValueError("token ids must fit in 16 bits")
         self.tokenize = self.tokenizer.model.tokenize
 
+    def forget(self) -> None:
+        self.clear()
+
     def __missing__(self, word: bytes) -> bytes:
+        lower = word.lower() if word.isascii() else word
+        if lower != word:
+            self[word] = found = self[lower]
+            return found
         if word.isalpha():
             ids = [token.id for token in self.tokenize(word.decode("ascii"))]
         elif word[-1] in b".,!?" and word[:-1].isalpha():
@@ -54,7 +62,7 @@ class WordEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        words = (text or "").encode("utf-8", "replace").lower().split()
+        words = (text or "").encode("utf-8", "replace").split()
         return b"".join(map(self.__getitem__, words))
 
 
@@ -143,12 +151,12 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id",
     end = int(end_id).to_bytes(2, "little")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = kept(("token-files", definition.value), lambda: WordEncoder(definition.value))
         system, base = fs.FileSystem.from_uri(folder)
         system.create_dir(base)
         path = f"{base}/{uuid.uuid4().hex}.arrows"
         at = 0
-        with system.open_output_stream(path) as sink:
+        with (for_task(("token-files", definition.value), lambda: WordEncoder(definition.value)) as encoder,
+              system.open_output_stream(path) as sink):
             target = SequenceFile(sink, length)
             for batch in batches:
                 counts = []
@@ -176,7 +184,8 @@ def read_token_files(written: DataFrame, folder: str, id_column: str = "doc_id")
     """Read documents back: ``start`` (ids of all documents before), ``n_tokens``, ``ids_crc32``.
 
     ``written`` is what ``write_token_files`` returned for ``folder``.  Each file's documents
-    go to one task, which takes their ids from the mapped file without copying.
+    go to one task, which takes their ids from the mapped file without copying.  There are as
+    many tasks as files, however few bytes the table of documents has.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, _ = fs.FileSystem.from_uri(folder)
@@ -198,7 +207,7 @@ def read_token_files(written: DataFrame, folder: str, id_column: str = "doc_id")
     offsets = files.select("path", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     id_type = written.schema[id_column].dataType.simpleString()
     rows = (written.withColumnRenamed(id_column, "id").join(offsets, "path")
-            .repartition("path").sortWithinPartitions("path", "at"))
+            .repartition(max(1, files.count()), "path").sortWithinPartitions("path", "at"))
     return rows.mapInPandas(
         read, f"id {id_type}, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_column)
 

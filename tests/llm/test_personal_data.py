@@ -38,6 +38,7 @@ def made_up_texts():
              "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111112", "+1 (212) 555-0100", "+49 30 123",
              "a@b.co_x@y.zz", "..@a.b-c.d.", " ", "\n", "word", "12", "-", "+", "99999999999.1.1.1", "5500000000000004"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(400)]
+    texts += [" , ".join(rng.choices(parts, k=n)) for n in (700, 3000)] + ["7, " * 256, "7, " * 257, "7, " * 1025]
     return [None, "", "a" * 60_000, "1" * 60_000, "1 " * 30_000, "a." * 30_000 + "@", "x@y.z " * 300, *texts]
 
 

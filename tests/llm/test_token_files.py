@@ -12,7 +12,7 @@ from spanlens.llm.token_files import TOKENIZER_FILE, read_token_files, write_tok
 
 ODD = [None, "", " ", "Hello, World!", "it's don't", "ÉTÉ Straße İstanbul ΣΑΣ", "...", "a.b,c!", "12 345",
        "<|endoftext|> as text", "é İ ́x", "\x1cfoo\x1d \x85 bar　baz", "漢字 😀😀", "x" * 3000,
-       "hello." * 4, "end?!", "A\tB\nC\x0bD\x0cE\rF"]
+       "J\u030c H\u0331 T\u0308 W\u030a Y\u030a x J\u030cab", "\u01f0 j\u030c", "hello." * 4, "end?!", "A\tB\nC\x0bD\x0cE\rF"]
 
 
 def library_ids(text):
