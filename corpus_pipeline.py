@@ -23,7 +23,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts whose language can't be told: null ones, ones without a letter, and ties."""
     language = language_of(spark, learn_languages(docs.where(~held_out())))
-    return docs.where(language(F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(language(F.col("text"))["score"] > MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
