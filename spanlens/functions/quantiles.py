@@ -67,6 +67,17 @@ def _from_counts(counted: DataFrame, keys: list[str], probs: Sequence[float],
         for i, name in enumerate(names)])
 
 
+def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str,
+                          probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact continuous percentiles per group from rows that give how often a value occurs.
+
+    Rows with a null value are left out; a group without others gives no row.
+    """
+    counted = counts.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("__first"), F.col(value).alias("__last"), F.col(count).alias("__c"))
+    return _from_counts(counted, list(keys), probs, names)
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: Sequence[float], names: Sequence[str] | None = None,
                       extra_aggs: Sequence[Column] = (),

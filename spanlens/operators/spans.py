@@ -111,22 +111,26 @@ def assemble_traces(spans: DataFrame) -> DataFrame:
         F.collect_set(ident).alias("rows"),
         F.min("start_time").alias("trace_start"),
     )
-    details = F.transform("rows", lambda r: F.struct(
+    return with_assembled_rows(grouped).select(*ASSEMBLED_COLUMNS)
+
+
+def with_assembled_rows(grouped: DataFrame) -> DataFrame:
+    """``grouped`` with the assembled columns in place of ``rows``, an array of distinct span rows.
+
+    Durations are added up in the order of ``span_details``, so the total is always the same.
+    """
+    details = F.array_sort(F.transform("rows", lambda r: F.struct(
         r["service_name"].alias("service_name"),
         r["duration_ms"].alias("duration_ms"),
-        r["is_error"].alias("is_error")))
-    names = F.filter(F.transform("rows", lambda r: r["service_name"]), lambda x: x.isNotNull())
-    durations = F.filter(F.transform("rows", lambda r: r["duration_ms"]), lambda x: x.isNotNull())
+        r["is_error"].alias("is_error"))))
+    names = F.filter(F.transform("span_details", lambda r: r["service_name"]), lambda x: x.isNotNull())
+    durations = F.filter(F.transform("span_details", lambda r: r["duration_ms"]), lambda x: x.isNotNull())
     total = F.when(F.size(durations) > 0,
                    F.aggregate(durations, F.lit(0.0), lambda acc, x: acc + x))
-    return grouped.select(
-        "trace_id",
-        "trace_start",
-        F.array_sort(details).alias("span_details"),
-        F.array_sort(F.array_distinct(names)).alias("services_involved"),
-        total.alias("total_trace_duration_ms"),
-        F.size("rows").cast("long").alias("span_count"),
-    )
+    return (grouped.withColumn("span_details", details).drop("rows").withColumns({
+        "services_involved": F.array_sort(F.array_distinct(names)),
+        "total_trace_duration_ms": total,
+        "span_count": F.size("span_details").cast("long")}))
 
 
 def struct_of_row(spans: DataFrame) -> Column:

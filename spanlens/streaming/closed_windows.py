@@ -1,8 +1,7 @@
 """Tables that the span stream extends when time windows close: hourly health and alert history.
 
-A span that starts more than the allowed lateness before the newest start that arrived ahead of
-it is dropped.  A window is closed once the newest start lies that far behind its end: no later
-row can change it.  The stream keeps no state.  On-time rows are stored by hour of start, and a
+A window is closed once the newest start lies the allowed lateness behind its end: no later row
+can change it.  The stream keeps no state.  On-time rows are stored by hour of start, and a
 batch that closes windows works them out from there, with exact percentiles, and appends them
 once.  A batch that runs again after a failure replaces its own output.
 """
@@ -11,86 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.functions.health import latency_traffic_status
-from spanlens.functions.timerange import TIME_RANGES, hour, minute
+from spanlens.functions.timerange import TIME_RANGES, hour
 from spanlens.operators.incidents import window_breaches, window_metrics
 from spanlens.operators.metrics import grouped_metrics
-from spanlens.operators.spans import distinct_span_rows, row_key
+from spanlens.streaming.on_time import ALWAYS, HOUR, LATENESS, NEVER, SECOND, OnTimeSpans
 from spanlens.streaming.sinks import Changelog
 from spanlens.streaming.spans import read_span_stream, run_batches
 
-SECOND = 1_000_000
-HOUR = 3600 * SECOND
-LATENESS = 7 * HOUR
-# Bounds, in microseconds since the epoch, before and after every timestamp.
-ALWAYS, NEVER = -(1 << 60), 1 << 60
-
-MEASURED = ["service_name", "start_time", "duration_ms", "is_error"]
-# ``row_key`` stands for a row's other columns, so that only exact repeats are equal.
-STORED_SPAN = ("service_name string, start_time timestamp, duration_ms double, is_error boolean, "
-               "row_key string, start_hour long")
-
-
-def on_time_rows(batch: DataFrame, newest_before: int = ALWAYS, lateness: int = LATENESS) -> DataFrame:
-    """Rows that start at most ``lateness`` before the newest start among rows ingested earlier.
-
-    ``newest_before`` is the newest start of earlier batches, so the result doesn't depend on how
-    the rows are split into batches.  The running maximum is taken per minute of arrival first
-    and then within each minute.
-    """
-    def so_far(window: WindowSpec) -> Column:
-        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    arrivals = batch.groupBy("ingested_at").agg(F.max(F.unix_micros("start_time")).alias("newest")).withColumn(
-        "minute", minute(F.col("ingested_at")))
-    minutes = arrivals.groupBy("minute").agg(F.max("newest").alias("newest")).select(
-        "minute", so_far(Window.orderBy("minute")).alias("by_minute"))
-    known = arrivals.withColumn("in_minute", so_far(Window.partitionBy("minute").orderBy("ingested_at"))).join(
-        minutes, "minute").select("ingested_at", F.greatest(
-            "by_minute", "in_minute", F.lit(newest_before).cast("long")).alias("newest"))
-    late = F.unix_micros("start_time") < F.coalesce("newest", F.lit(newest_before)) - lateness
-    return batch.join(known, "ingested_at", "left").where(~late).drop("newest")
-
-
-class OnTimeSpans:
-    """The on-time rows of a span stream, stored by hour of start, and how far it has read."""
-
-    def __init__(self, path: str):
-        self.rows = Changelog(f"{path}/rows", partition_by=["start_hour"])
-        self.newest = Changelog(f"{path}/newest")
-
-    def newest_start(self, spark: SparkSession, batch_id: int) -> int:
-        """The newest start read up to this batch, in microseconds."""
-        if batch_id < 0:
-            return ALWAYS
-        return self.newest.of_batch(spark, batch_id, "newest long").first()["newest"]
-
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[int, int]:
-        """Stores a batch; the newest start before it and after it."""
-        spark = batch.sparkSession
-        before = self.newest_start(spark, batch_id - 1)
-        found = batch.agg(F.max(F.unix_micros("start_time"))).first()[0]
-        after = before if found is None else max(before, found)
-        rows = distinct_span_rows(on_time_rows(batch, before))
-        key = row_key([c for c in rows.columns if c not in MEASURED])
-        self.rows.write(rows.select(*MEASURED, key.alias("row_key"), F.floor(
-            F.unix_micros("start_time") / HOUR).alias("start_hour")), batch_id)
-        self.newest.write(spark.createDataFrame([(after,)], "newest long").coalesce(1), batch_id)
-        return before, after
-
-    def between(self, spark: SparkSession, since: int, until: int) -> DataFrame:
-        """Distinct stored rows that start from ``since`` to before ``until``."""
-        if since >= until:
-            return spark.createDataFrame([], STORED_SPAN)
-        start = F.unix_micros("start_time")
-        hours = F.col("start_hour").between(since // HOUR, until // HOUR)
-        return spark.read.schema(STORED_SPAN).parquet(self.rows.path).where(
-            hours & (start >= since) & (start < until)).distinct()
-
-
 def _closed_until(newest: int, length: int) -> int:
     """The end of the last window of ``length`` that is closed at this newest start."""
     return newest if newest in (ALWAYS, NEVER) else (newest - LATENESS) // length * length
@@ -148,7 +78,7 @@ def _stream_closed(spark: SparkSession, source: str, store: str, table: str, che
         before, after = spans.add(batch, batch_id)
         log.write(closed(spans, batch.sparkSession, before, after), batch_id)
 
-    return run_batches(read_span_stream(spark, source, files_per_batch), name, checkpoint, handle, trigger, "append")
+    return run_batches(read_span_stream(spark, source, files_per_batch), name, checkpoint, handle, trigger)
 
 
 def stream_health_history(spark: SparkSession, source: str, store: str, table: str, checkpoint: str,
@@ -170,4 +100,4 @@ def stream_alert_history(spark: SparkSession, source: str, rules: DataFrame, sto
 
 def last_newest_start(spark: SparkSession, store: str) -> int:
     """How far a stream has read: the newest start in its ``store``."""
-    return spark.read.schema("newest long").parquet(f"{store}/newest").agg(F.max("newest")).first()[0]
+    return OnTimeSpans(store).last_batch(spark)[1]

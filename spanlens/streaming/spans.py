@@ -1,31 +1,16 @@
-"""Streaming jobs over arriving span files.
-
-Span files are read with the declared schema in arrival order.  Event time is
-``start_time``; rows later than the allowed lateness behind the largest start time seen
-so far are dropped by the watermark.  Exact repeated deliveries are removed by a
-streaming de-duplication on the row identity (the wide attributes text replaced by its
-digest, so the de-duplication state stays small); its state expires with the watermark.
-"""
+"""Reading arriving span files as a stream, and loading them into the clean span table."""
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, row_digest, row_key, rows_not_in
+from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, rows_not_in
 from spanlens.functions.timerange import utc_date
 from spanlens.session import path_exists, stored
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming.sinks import Changelog
 
-# Allowed lateness of span start times behind the newest start time seen.
-ALLOWED_LATENESS = "7 hours"
-
 
 def read_span_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["spans"])
@@ -34,25 +19,13 @@ def read_span_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    cols = [c for c in SPAN_COLUMNS if c != "attributes"]
-    return df.select(*cols, row_digest(df).alias("attr_digest"))
-
-
-def kept_spans(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Distinct span rows (attributes replaced by a digest) within the allowed lateness."""
-    return _identity(stream).withWatermark("start_time", lateness).dropDuplicates()
-
-
-def run_batches(df: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None, mode: str = "update"):
+def run_batches(df: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None, mode: str = "append"):
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(handler))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-# --- ingest ---------------------------------------------------------------------------
-
 def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine: str,
                         checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None):
     """Load arriving span files into the clean span table, bad rows to quarantine.
@@ -79,215 +52,8 @@ def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine
         good_log.write(stored(good, "new-spans"), batch_id)
         bad_log.write(stored(bad, "new-bad-spans"), batch_id)
 
-    return run_batches(stream, "ingest_spans", checkpoint, handle, trigger, mode="append")
+    return run_batches(stream, "ingest_spans", checkpoint, handle, trigger)
 
 
 def read_clean_spans(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*SPAN_COLUMNS, "start_date")
-
-
-# --- windowed metrics -----------------------------------------------------------------
-
-MINUTE_KEYS = ["service_name", "window_start"]
-
-
-def _window_aggs(seconds: int) -> list:
-    err = F.when(F.col("is_error"), 1).otherwise(0)
-    return [F.count(F.lit(1)).alias("request_count"), F.sum(err).cast("long").alias("error_count")]
-
-
-def stream_minute_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          trigger: dict | None = None, files_per_batch: int | None = None):
-    """Per (service, minute of start_time): requests, errors, average and p95 latency.
-
-    Update mode: each batch writes the minutes it changed; ``Changelog.latest`` is the
-    refreshed table.  The exact p95 state is per service-minute, so it is bounded by one
-    minute of one service's spans.
-    """
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    agg = rows.groupBy(F.window("start_time", "1 minute"), "service_name").agg(
-        *_window_aggs(60), F.avg("duration_ms").alias("avg_duration_ms"),
-        F.percentile("duration_ms", 0.95).alias("latency_p95"))
-    out = agg.select("service_name", F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), "request_count", "error_count",
-                     "avg_duration_ms", "latency_p95")
-    log = Changelog(table, MINUTE_KEYS)
-    return run_batches(out, "minute_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
-
-
-def stream_trailing_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            trigger: dict | None = None, files_per_batch: int | None = None,
-                            length: str = "1 hour", slide: str = "5 minutes", seconds: int = 3600):
-    """Trailing one-hour metrics per service, sliding every five minutes."""
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    agg = rows.groupBy(F.window("start_time", length, slide), "service_name").agg(
-        *_window_aggs(seconds), F.percentile("duration_ms", [0.5, 0.95]).alias("p"))
-    out = agg.select("service_name", F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), "request_count", "error_count",
-                     (F.col("request_count") / F.lit(float(seconds))).alias("requests_per_second"),
-                     (F.col("error_count").cast("double") / F.col("request_count")).alias("error_rate"),
-                     F.col("p")[0].alias("latency_p50"), F.col("p")[1].alias("latency_p95"))
-    log = Changelog(table, MINUTE_KEYS)
-    return run_batches(out, "trailing_metrics", checkpoint, lambda b, i: log.write(b, i), trigger)
-
-
-# --- trace sessions -------------------------------------------------------------------
-
-SESSION_GAP_SECONDS = 300
-SESSION_STATE = "rows string, last_start_us long"
-SESSION_SCHEMA = ("session_start timestamp, session_end timestamp, trace_id string, trace_start timestamp, "
-                  "span_details array<struct<service_name:string,duration_ms:double,is_error:boolean>>, "
-                  "services_involved array<string>, total_trace_duration_ms double, span_count long")
-_SESSION_COLUMNS = ["start_us", "service_name", "duration_ms", "is_error", "ident"]
-
-
-def _detail_key(d: dict):
-    return tuple((v is not None, v if v is not None else 0) for v in
-                 (d["service_name"], d["duration_ms"], d["is_error"]))
-
-
-def _assemble_session(trace_id: str, rows: pd.DataFrame, gap_us: int) -> dict:
-    details = [{"service_name": None if pd.isna(r.service_name) else str(r.service_name), "duration_ms": None if pd.isna(r.duration_ms) else float(r.duration_ms),
-                "is_error": None if pd.isna(r.is_error) else bool(r.is_error)} for r in rows.itertuples()]
-    details.sort(key=_detail_key)
-    names = sorted({d["service_name"] for d in details if d["service_name"] is not None},
-                   key=lambda x: x.encode("utf-8"))
-    durations = [d["duration_ms"] for d in details if d["duration_ms"] is not None]
-    start = pd.Timestamp(int(rows["start_us"].min()), unit="us", tz="UTC")
-    end = pd.Timestamp(int(rows["start_us"].max()) + gap_us, unit="us", tz="UTC")
-    return {"session_start": start, "session_end": end, "trace_id": trace_id, "trace_start": start,
-            "span_details": details, "services_involved": names,
-            "total_trace_duration_ms": float(sum(durations)) if durations else None,
-            "span_count": len(details)}
-
-
-def _sessions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Re-form one trace's sessions with this batch's rows; emit every session that changed.
-
-    State holds the trace's distinct rows until the watermark passes its last start time
-    plus the gap, after which its sessions are closed for good.
-    """
-    gap_us = SESSION_GAP_SECONDS * 1_000_000
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        old = pd.read_json(io.StringIO(state.get[0]), orient="split", dtype=False)
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype="object") for c in _SESSION_COLUMNS})
-    new = pd.concat(list(batches), ignore_index=True)
-    new["start_us"] = pd.to_datetime(new["start_time"], utc=True).dt.as_unit("us").astype("int64")
-    new = new[_SESSION_COLUMNS].drop_duplicates("ident")
-    new = new[~new["ident"].isin(set(old["ident"]))]
-    if len(new) == 0:
-        if state.exists:
-            state.setTimeoutTimestamp(max((int(state.get[1]) + gap_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        return
-    both = pd.concat([old[_SESSION_COLUMNS], new], ignore_index=True)
-    both["is_new"] = [False] * len(old) + [True] * len(new)
-    both = both.sort_values("start_us", kind="mergesort").reset_index(drop=True)
-    breaks = both["start_us"].astype("int64").diff().fillna(0) >= gap_us
-    both["session"] = breaks.cumsum()
-    out = [_assemble_session(key[0], grp, gap_us) for _, grp in both.groupby("session") if grp["is_new"].any()]
-    last_us = int(both["start_us"].max())
-    state.update((both[_SESSION_COLUMNS].to_json(orient="split", index=False), last_us))
-    state.setTimeoutTimestamp(max((last_us + gap_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out)
-
-
-def stream_assemble_traces(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           trigger: dict | None = None, files_per_batch: int | None = None):
-    """Assemble traces as sessions of spans separated by a quiet gap of five minutes.
-
-    A stateful operator per trace re-forms the trace's sessions with each batch's rows and
-    appends every session that changed; when sessions merge or grow, the older rows are
-    covered by a later, larger row of the same trace and ``current_sessions`` drops them.
-    """
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    ident = row_key(rows.columns)
-    slim = rows.select("trace_id", "start_time", "service_name", "duration_ms", "is_error", ident.alias("ident"))
-    sessions = slim.groupBy("trace_id").applyInPandasWithState(
-        _sessions, SESSION_SCHEMA, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    log = Changelog(table)
-    return run_batches(sessions, "assemble_traces", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
-
-
-def current_sessions(log_rows: DataFrame) -> DataFrame:
-    """Session rows not covered by a later row of the same trace (merged or regrown)."""
-    a = log_rows.alias("a")
-    b = log_rows.select("trace_id", F.col("session_start").alias("bs"), F.col("session_end").alias("be"),
-                        F.col("batch_id").alias("bb"), F.col("span_count").alias("bn"))
-    covered = a.join(b, (F.col("a.trace_id") == b["trace_id"]) & (F.col("bb") > F.col("a.batch_id"))
-                     & (F.col("bs") <= F.col("a.session_start")) & (F.col("be") >= F.col("a.session_end")),
-                     "left_semi")
-    return log_rows.exceptAll(covered).drop("batch_id")
-
-
-# --- service edges --------------------------------------------------------------------
-
-EDGE_STATE = "links string, last_start_ms long"
-DELTA_SCHEMA = "source_service string, target_service string, calls long"
-_LINK_COLUMNS = ["span_id", "parent_span_id", "service_name", "ident"]
-
-
-def _edge_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New parent -> child calls of one trace from this batch's rows and the rows kept in state.
-
-    State is the trace's distinct rows (span id, parent id, service, row identity) as JSON
-    text and its latest start time; it expires once the watermark passes that start time,
-    when later rows of the trace would be too late anyway.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        links, last_ms = state.get
-        old = pd.read_json(io.StringIO(links), orient="split", dtype=False)
-    else:
-        old, last_ms = pd.DataFrame({c: pd.Series(dtype="object") for c in _LINK_COLUMNS}), 0
-    new = pd.concat(list(batches), ignore_index=True)
-    starts = pd.to_datetime(new["start_time"], utc=True)
-    last_ms = max(int(last_ms), int(starts.max().value // 1_000_000))
-    new = new[_LINK_COLUMNS].drop_duplicates("ident")
-    new = new[~new["ident"].isin(set(old["ident"]))]
-    out = None
-    if len(new):
-        both = pd.concat([old[_LINK_COLUMNS], new], ignore_index=True)
-        both["is_new"] = [False] * len(old) + [True] * len(new)
-        parents = both.dropna(subset=["span_id"])
-        children = both.dropna(subset=["parent_span_id"])
-        pairs = parents.merge(children, left_on="span_id", right_on="parent_span_id", suffixes=("_p", "_c"))
-        pairs = pairs[(pairs["is_new_p"] | pairs["is_new_c"]) & (pairs["ident_p"] != pairs["ident_c"])]
-        pairs = pairs.dropna(subset=["service_name_p", "service_name_c"])
-        if len(pairs):
-            out = (pairs.groupby(["service_name_p", "service_name_c"]).size().reset_index(name="calls")
-                   .rename(columns={"service_name_p": "source_service", "service_name_c": "target_service"}))
-        state.update((both[_LINK_COLUMNS].to_json(orient="split", index=False), last_ms))
-    elif state.exists:
-        state.update((state.get[0], last_ms))
-    else:
-        state.update((old.to_json(orient="split", index=False), last_ms))
-    state.setTimeoutTimestamp(max(last_ms + 1, state.getCurrentWatermarkMs() + 1))
-    if out is not None:
-        yield out
-
-
-def stream_service_edges(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None, files_per_batch: int | None = None):
-    """Keep caller -> callee call counts up to date from the span stream.
-
-    Rows are grouped by trace with per-trace state, so a child and its parent are paired
-    whichever arrives first; each batch appends count deltas and the edge table is their
-    sum per pair.
-    """
-    rows = kept_spans(read_span_stream(spark, source, files_per_batch))
-    ident = row_key(rows.columns)
-    slim = rows.select("trace_id", "start_time", "span_id", "parent_span_id", "service_name", ident.alias("ident"))
-    deltas = slim.groupBy("trace_id").applyInPandasWithState(
-        _edge_deltas, DELTA_SCHEMA, EDGE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    log = Changelog(table)
-    return run_batches(deltas, "service_edges", checkpoint, lambda b, i: log.write(b, i), trigger, mode="append")
-
-
-def edge_table(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("source_service", "target_service").agg(F.sum("calls").alias("call_count"))

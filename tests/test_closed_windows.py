@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming import closed_windows
+from spanlens.streaming.on_time import NEVER, OnTimeSpans
 from spanlens.streaming.sinks import Changelog
 
 T0 = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -76,8 +77,8 @@ def test_hours_are_appended_once_when_they_close(spark):
             spark, source, store, table, checkpoint, files_per_batch=1), parts)
         assert _health(history) == closed
         still_open = closed_windows.health_between(
-            closed_windows.OnTimeSpans(store), spark, closed_windows.last_newest_start(spark, store),
-            closed_windows.NEVER)
+            OnTimeSpans(store), spark, closed_windows.last_newest_start(spark, store),
+            NEVER)
         assert _health(still_open) == {key: row for key, row in expected.items() if key not in closed}
 
 
@@ -100,6 +101,6 @@ def test_breaches_are_appended_once_when_their_window_closes(spark):
     rows = history.selectExpr("rule_id", "service_name", "hour(window_start)", "value").collect()
     assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
     still_open = closed_windows.breaches_between(
-        closed_windows.OnTimeSpans(store), spark, rules, closed_windows.last_newest_start(spark, store),
-        closed_windows.NEVER)
+        OnTimeSpans(store), spark, rules, closed_windows.last_newest_start(spark, store),
+        NEVER)
     assert still_open.where("rule_id = 3").count() == 3
