@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanlens.functions.frames import join_null_safe
@@ -33,6 +33,9 @@ DEFAULT_ACCURACY = 10_000
 # Intervals are broadcast up to this many groups (some 100 bytes each); beyond it Spark
 # chooses the join by the sizes that it sees.
 BROADCAST_GROUPS = 50_000
+# Values of one group that one task may have to sort.  Larger groups are first cut into ranges.
+SORTED_VALUES = 5_000_000
+RANGES = 64
 
 
 def default_names(probs: Sequence[float]) -> list[str]:
@@ -40,17 +43,20 @@ def default_names(probs: Sequence[float]) -> list[str]:
 
 
 def _from_counts(counted: DataFrame, keys: list[str], probs: Sequence[float],
-                 names: Sequence[str]) -> DataFrame:
+                 names: Sequence[str], large: bool = False) -> DataFrame:
     """Percentiles per group from rows that count a value, or all values of a range.
 
     ``__first`` and ``__last`` are a row's smallest and largest value, ``__c`` its count.
-    Ranges don't overlap, and a wanted rank inside one is its first or last.
+    Ranges don't overlap, and a wanted rank inside one is its first or last.  ``large`` groups
+    are ranked by ``_ranked_in_parts``, with the same result.
     """
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy("__first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted.withColumn("__end", F.sum("__c").over(upto))
-              .withColumn("__n", F.sum("__c").over(group))
-              .withColumn("__start", F.col("__end") - F.col("__c") + 1))
+    if large:
+        ranked = _ranked_in_parts(counted, keys, probs)
+    else:
+        group = Window.partitionBy(*keys)
+        ranked = counted.withColumn("__end", F.sum("__c").over(_upto(group, "__first"))).withColumn(
+            "__n", F.sum("__c").over(group))
+    ranked = ranked.withColumn("__start", F.col("__end") - F.col("__c") + 1)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(rank == F.col("__end"), F.col("__last"))
@@ -67,6 +73,33 @@ def _from_counts(counted: DataFrame, keys: list[str], probs: Sequence[float],
         for i, name in enumerate(names)])
 
 
+def _upto(group: WindowSpec, order: str) -> WindowSpec:
+    return group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _ranked_in_parts(counted: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    """The rows of ``counted`` near the wanted ranks, with ``__end`` and ``__n``.
+
+    A sketch cuts each group's values into parts of about equal size.  Counts per part tell
+    which of them hold a wanted rank, and only those are sorted, each by a task of its own.
+    """
+    counted = stored(counted, "value-counts")
+    steps = [i / RANGES for i in range(1, RANGES)]
+    cuts = counted.groupBy(*keys).agg(F.percentile_approx("__first", steps, 10 * RANGES).alias("__cuts"))
+    parted = join_null_safe(counted, cuts, keys).withColumn(
+        "__part", F.size(F.filter("__cuts", lambda cut: cut < F.col("__first")))).drop("__cuts")
+    group = Window.partitionBy(*keys)
+    parts = parted.groupBy(*keys, "__part").agg(F.sum("__c").alias("__size")).withColumn(
+        "__stop", F.sum("__size").over(_upto(group, "__part"))).withColumn("__n", F.sum("__size").over(group))
+    before = F.col("__stop") - F.col("__size")
+    ranks = [r(F.lit(1.0) + F.lit(p) * (F.col("__n") - 1)) for p in probs for r in (F.floor, F.ceil)]
+    wanted = parts.where(reduce(or_, [(r > before) & (r <= F.col("__stop")) for r in ranks])).select(
+        *keys, "__part", "__n", before.alias("__before"))
+    near = join_null_safe(parted, wanted, [*keys, "__part"])
+    part = Window.partitionBy(*keys, "__part")
+    return near.withColumn("__end", F.col("__before") + F.sum("__c").over(_upto(part, "__first")))
+
+
 def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str,
                           probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact continuous percentiles per group from rows that give how often a value occurs.
@@ -82,14 +115,17 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       probs: Sequence[float], names: Sequence[str] | None = None,
                       extra_aggs: Sequence[Column] = (),
                       accuracy: int = DEFAULT_ACCURACY,
-                      broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+                      broadcast_groups: int = BROADCAST_GROUPS,
+                      sorted_values: int = SORTED_VALUES) -> DataFrame:
     """Exact continuous percentiles of non-null ``value`` per group of ``keys``.
 
     Returns one row per group of ``df`` (every group, also those without a non-null
     value; exactly one row without keys): the keys, the ``extra_aggs`` (computed over all
     of the group's rows in the sketch pass, so callers get their counts and sums without
     another scan), ``n`` (the number of non-null values) and one double column per
-    fraction, null when n = 0.  The sketch pass runs when this function is called.
+    fraction, null when n = 0.  The sketch pass runs when this function is called.  Where a
+    group may have more than ``sorted_values`` values inside the intervals, no task sorts all
+    of them.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -105,7 +141,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
         *extra_aggs, F.count(v).alias("n"), F.percentile_approx(v, ends, accuracy).alias("__q")),
         "percentile-intervals")
     intervals = groups.where(F.col("n") > 0).select(*keys, "__q")
-    few = groups.count() <= broadcast_groups
+    size = groups.agg(F.count(F.lit(1)).alias("groups"), F.max("n").alias("largest")).first()
+    few = size["groups"] <= broadcast_groups
+    large = (size["largest"] or 0) * min(1.0, 2 * slack * len(probs)) > sorted_values
     if few:
         intervals = F.broadcast(intervals)
 
@@ -117,7 +155,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                .groupBy(*keys, "__x", "__passed")
                .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__first"),
                     F.max("__v").alias("__last")))
-    found = _from_counts(counted, keys, probs, names)
+    found = _from_counts(counted, keys, probs, names, large)
     return join_null_safe(groups.drop("__q"), F.broadcast(found) if few else found, keys, "left")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.functions import pandas_udf
 
 from spanlens.functions.frames import conform, join_null_safe
 from spanlens.functions.quantiles import exact_percentiles
-from spanlens.operators.records import tag
+from spanlens.operators.records import tag, typed_records
 
 
 def distinct_assessments(assessments: DataFrame) -> DataFrame:
@@ -88,6 +88,57 @@ def model_release_report(records: DataFrame, assessments: DataFrame) -> DataFram
         F.coalesce("judged", F.lit(0).cast("long")).alias("judged"), *FEEDBACK_NAMES)
 
 
+def accepted_answers(expectations: DataFrame) -> DataFrame:
+    """Distinct (trace_id, answer) of the responses that reviewers accept."""
+    return expectations.select("trace_id", F.explode("accepted_responses").alias("answer")).where(
+        F.col("answer").isNotNull()).distinct()
+
+
+def evaluation_dataset(records: DataFrame, assessments: DataFrame, expectations: DataFrame,
+                       below: float = LOW_RATING) -> DataFrame:
+    """Test cases of each experiment: its questions that were rated badly or have a known answer.
+
+    Records with the same question in an experiment make one case, with the lowest user rating
+    of any of them and all answers that are accepted for one.
+    """
+    case = ["experiment_id", "question"]
+    ratings = assessments.where(F.col("name") == "user_rating").groupBy("trace_id").agg(
+        F.min("value").alias("lowest_rating"))
+    answers = accepted_answers(expectations)
+    questions = typed_records(records).select("trace_id", "experiment_id", F.col("request_text").alias("question"))
+    taken = questions.where(F.col("question").isNotNull()).join(ratings, "trace_id", "left").join(
+        answers.select("trace_id").distinct().withColumn("answered", F.lit(True)), "trace_id", "left").where(
+        (F.col("lowest_rating") < below) | F.col("answered"))
+    known = taken.join(answers, "trace_id").groupBy(*case).agg(F.array_sort(F.collect_set("answer")).alias("answers"))
+    return taken.groupBy(*case).agg(
+        F.count("*").alias("records"), F.min("lowest_rating").alias("lowest_rating")).join(known, case, "left").select(
+        *case, "records", "lowest_rating", F.coalesce("answers", F.array().cast("array<string>")).alias("answers"))
+
+
+def word_overlap(predictions: pd.Series, targets: pd.Series) -> pd.Series:
+    """Share of distinct words that two texts have in common, from 0 to 1; case doesn't count."""
+    def overlap(prediction: str, target: str) -> float:
+        p, t = (set(filter(None, text.lower().split(" "))) for text in (prediction, target))
+        return 2 * len(p & t) / (len(p) + len(t)) if p or t else 0.0
+
+    return pd.Series(map(overlap, predictions, targets), index=predictions.index, dtype="float64")
+
+
+def score_responses(records: DataFrame, expectations: DataFrame, fn: Callable[[pd.Series, pd.Series], pd.Series],
+                    name: str) -> DataFrame:
+    """Score recorded responses against the accepted ones and report the mean as a metric.
+
+    ``fn`` takes two pandas Series, predictions and targets, and returns their scores.  A record
+    counts with its best score over all targets.  Those without a response or a target don't count.
+    """
+    scorer = pandas_udf(lambda p, t: fn(p, t).astype("float64"), "double")
+    pairs = typed_records(records).where(F.col("response_text").isNotNull()).select("trace_id", "response_text").join(
+        accepted_answers(expectations), "trace_id")
+    best = pairs.select("trace_id", scorer("response_text", "answer").alias("score")).groupBy("trace_id").agg(
+        F.max("score").alias("score"))
+    return best.agg(F.lit(name).alias("metric"), F.avg("score").alias("mean"), F.count("score").alias("scored"))
+
+
 def score(df: DataFrame, fn: Callable[[pd.Series, pd.Series], pd.Series], prediction: str,
           target: str, name: str) -> DataFrame:
     """Apply a user scorer to (prediction, target) columns in Arrow batches and report its mean.

@@ -93,6 +93,23 @@ def service_error_logs(logs: DataFrame, service: str, as_of, r: str = "1h",
             .limit(limit).select("timestamp", "source", "message"))
 
 
+def error_log_patterns(logs: DataFrame, release: int) -> DataFrame:
+    """Message patterns of the error log, with counts before and since ``release`` (epoch seconds).
+
+    A message's pattern is its last line that isn't blank, where tracebacks name the error, in
+    lower case and with ``#`` for each word that holds a digit.  A pattern is new when no entry
+    before the release has it.  Entries without a timestamp are left out.
+    """
+    lines = F.filter(F.split("message", "\n"), lambda line: line.rlike("[^ ]"))
+    pattern = F.regexp_replace(F.lower(F.element_at(lines, -1)), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "#")
+    since = F.col("timestamp") >= release
+    return logs.where(text_match(F.col("message"), "error") & (F.col("timestamp") != 0)).groupBy(
+        pattern.alias("pattern")).agg(
+        F.count_if(~since).alias("before"), F.count_if(since).alias("since"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")).withColumn(
+        "is_new", F.col("before") == 0)
+
+
 def with_log_date(logs: DataFrame) -> DataFrame:
     """Log rows unchanged plus ``log_date``: UTC date of the timestamp, null when missing or 0."""
     return logs.select("timestamp", "source", "message",

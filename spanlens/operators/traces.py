@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.frames import conform
 from spanlens.functions.timerange import current_start, ts_lit
+from spanlens.operators.spans import distinct_span_rows
 
 TRACE_INFO_SCHEMA = [("trace_id", "string"), ("trace_start", "timestamp"),
                      ("services_involved", "array<string>"), ("total_duration_ms", "double"),
@@ -53,6 +54,30 @@ def trace_detail(traces: DataFrame, spans: DataFrame, trace_id: str) -> DataFram
     return conform(out, TRACE_DETAIL_SCHEMA)
 
 
+OVERVIEW_COLUMNS = ["trace_id", "trace_start", "start_text", "services"]
+
+
+def trace_overview(traces: DataFrame, spans: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Every trace with its start as local time text and the time spent in each service.
+
+    ``services`` has a struct per distinct service of the trace's distinct span rows: the longest
+    total duration first, unknown ones last, ties by name.  It is empty for a trace without spans.
+    """
+    per_service = distinct_span_rows(spans).groupBy("trace_id", "service_name").agg(
+        F.sum("duration_ms").alias("total_duration_ms"))
+    # Structs sort by their fields in turn, nulls first.
+    ordered = F.array_sort(F.collect_list(F.struct(
+        F.col("total_duration_ms").isNull().alias("unknown"), (-F.col("total_duration_ms")).alias("descending"),
+        "service_name", "total_duration_ms")))
+    services = per_service.groupBy("trace_id").agg(F.transform(ordered, lambda s: F.struct(
+        s["service_name"].alias("service_name"), s["total_duration_ms"].alias("total_duration_ms"))).alias("services"))
+    local = F.convert_timezone(F.current_timezone(), F.lit(zone), F.col("trace_start").cast("timestamp_ntz"))
+    none = F.array().cast("array<struct<service_name:string,total_duration_ms:double>>")
+    return traces.select("trace_id", "trace_start").join(services, "trace_id", "left").select(
+        "trace_id", "trace_start", F.date_format(local, "yyyy-MM-dd HH:mm:ss").alias("start_text"),
+        F.coalesce("services", none).alias("services"))
+
+
 TRACE_LIST_VIEW_SCHEMA = [("trace_id", "string"), ("trace_id_short", "string"),
                           ("trace_start", "timestamp"), ("shown_services", "array<string>"),
                           ("hidden_count", "int"), ("total_duration_ms", "double"),

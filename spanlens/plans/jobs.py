@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.functions.timerange import to_instant, ts_lit, utc_date
@@ -19,9 +19,10 @@ from spanlens.operators.logs import with_log_date
 from spanlens.operators.metrics import minute_rollup
 from spanlens.operators.spans import ASSEMBLED_COLUMNS, assemble_traces, clean_spans, derive_service_edges, merge_late_spans, rows_not_in
 from spanlens.operators.records import typed_records
+from spanlens.operators.traces import OVERVIEW_COLUMNS, trace_overview
 from spanlens.session import path_exists, stored
 
-# Partitions of the assembled trace table.
+# Default number of partitions of tables that are stored by trace id.
 TRACE_PARTS = 64
 
 HISTORY_COLUMNS = ["as_of", "time_range"] + HEALTH_COLUMNS
@@ -92,25 +93,56 @@ def ingest_spans(spans: DataFrame, path: str, quarantine_path: str) -> tuple[Dat
     return spark.read.parquet(path), spark.read.parquet(quarantine_path)
 
 
-def write_assembled_traces(spans: DataFrame, path: str) -> DataFrame:
+def write_assembled_traces(spans: DataFrame, path: str, parts: int = TRACE_PARTS) -> DataFrame:
     """Assemble all traces and write them as the table that ``merge_late_spans_into`` updates."""
-    return write_trace_table(assemble_traces(spans), path)
+    return write_trace_table(assemble_traces(spans), path, parts)
 
 
-def _trace_part():
-    return F.pmod(F.xxhash64("trace_id"), F.lit(TRACE_PARTS)).cast("int")
+def _trace_part(trace_id: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(trace_id), F.lit(parts)).cast("int")
 
 
-def write_trace_table(traces: DataFrame, path: str) -> DataFrame:
-    """Write assembled traces partitioned by a hash of the trace id.
+def _by_trace_part(df: DataFrame, parts: int) -> DataFrame:
+    """``df`` with its partition columns; each partition's rows are in one task, so in one file."""
+    return df.withColumns({"trace_parts": F.lit(parts), "trace_part": _trace_part(F.col("trace_id"), parts)}
+                          ).repartition(parts, "trace_part")
 
-    A late span can move a trace's start to another day but never to another partition.
+
+def _part_count(spark: SparkSession, path: str) -> int:
+    """The number of partitions that a table was written with."""
+    return spark.read.parquet(path).select("trace_parts").first()["trace_parts"]
+
+
+def write_trace_table(traces: DataFrame, path: str, parts: int = TRACE_PARTS) -> DataFrame:
+    """Write assembled traces in ``parts`` partitions by a hash of the trace id.
+
+    A late span can move a trace's start to another day but never to another partition.  Each
+    partition is one file: choose ``parts`` so that those have some hundred megabytes.
     """
-    (traces.select(*ASSEMBLED_COLUMNS).withColumn("trace_part", _trace_part())
-     .write.mode("overwrite").partitionBy("trace_part").parquet(path))
+    (_by_trace_part(traces.select(*ASSEMBLED_COLUMNS), parts)
+     .write.mode("overwrite").partitionBy("trace_parts", "trace_part").parquet(path))
     return traces.sparkSession.read.parquet(path).select(*ASSEMBLED_COLUMNS)
 
 
+def write_trace_lookup(traces: DataFrame, spans: DataFrame, path: str, zone: str = "UTC",
+                       parts: int = TRACE_PARTS) -> DataFrame:
+    """Store ``trace_overview`` of all traces so that ``look_up_trace`` reads little of it.
+
+    A trace's id gives its partition.  Files are sorted by id and have a Bloom filter of the ids.
+    """
+    overview = _by_trace_part(trace_overview(traces, spans, zone), parts).sortWithinPartitions("trace_part", "trace_id")
+    (overview.write.mode("overwrite").option("parquet.bloom.filter.enabled#trace_id", "true")
+     .partitionBy("trace_parts", "trace_part").parquet(path))
+    return traces.sparkSession.read.parquet(path).select(*OVERVIEW_COLUMNS)
+
+
+def look_up_trace(spark: SparkSession, path: str, trace_id: str) -> DataFrame:
+    """The row of one trace in a table of ``write_trace_lookup``; no row for an unknown id."""
+    table = spark.read.parquet(path)
+    part = _trace_part(F.lit(trace_id), _part_count(spark, path))
+    return table.where((F.col("trace_part") == part) & (F.col("trace_id") == F.lit(trace_id))).select(*OVERVIEW_COLUMNS)
+
+
 def merge_late_spans_into(path: str, spans: DataFrame, cutoff) -> DataFrame:
     """Upsert spans ingested after ``cutoff`` into the assembled table stored at ``path``.
 
@@ -120,11 +152,12 @@ def merge_late_spans_into(path: str, spans: DataFrame, cutoff) -> DataFrame:
     """
     spark = spans.sparkSession
     table = spark.read.parquet(path)
+    parts = _part_count(spark, path)
     late = spans.where(F.col("ingested_at") > F.lit(to_instant(cutoff)).cast("timestamp"))
-    parts = late.select(_trace_part().alias("trace_part")).distinct()
-    old = table.join(F.broadcast(parts), "trace_part", "left_semi")
-    merged = merge_late_spans(old.select(*ASSEMBLED_COLUMNS), spans, cutoff)
-    _write_partitions(stored(merged.withColumn("trace_part", _trace_part()), "merged-traces"), path, ["trace_part"])
+    touched = late.select(_trace_part(F.col("trace_id"), parts).alias("trace_part")).distinct()
+    old = table.join(F.broadcast(touched), "trace_part", "left_semi")
+    merged = stored(merge_late_spans(old.select(*ASSEMBLED_COLUMNS), spans, cutoff), "merged-traces")
+    _write_partitions(_by_trace_part(merged, parts), path, ["trace_parts", "trace_part"])
     return spark.read.parquet(path).select(*ASSEMBLED_COLUMNS)
 
 
@@ -181,6 +214,12 @@ def upsert_records(records: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version-{version:06d}")
 
 
+def write_evaluation_dataset(cases: DataFrame, path: str) -> DataFrame:
+    """Store ``evaluation_dataset`` in place of what an earlier run stored."""
+    cases.write.mode("overwrite").partitionBy("experiment_id").parquet(path)
+    return cases.sparkSession.read.schema(cases.schema).parquet(path).select(*cases.columns)
+
+
 def write_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Store a dashboard snapshot as files that need no other table."""
     snapshot.write.mode("overwrite").parquet(path)

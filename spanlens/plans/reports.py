@@ -14,8 +14,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.operators import (anomalies, audits, dashboard, feedback, health, incidents, latency, logs,
-                                metrics, reach, records, root_cause, spans, topology, traces)
+from spanlens.operators import (anomalies, audits, clusters, dashboard, failures, feedback, health, incidents,
+                                latency, logs, metrics, reach, records, root_cause, spans, topology, traces)
 from spanlens.plans import jobs
 from spanlens.session import scratch_path, stored
 from spanlens.sources import catalog
@@ -51,6 +51,8 @@ class Params:
     max_results: int = 5
     tag_conditions: str = "tags.environment = prod;status = OK;execution_time_ms > 1000"
     preview_table: str = "spans"
+    display_zone: str = "America/New_York"
+    release_time: int = 1796126400
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Params":
@@ -240,6 +242,16 @@ def edge_totals(spark, root):
     return topology.edge_totals(t.service_calls)
 
 
+def service_clusters(spark, root):
+    t, _ = _ctx(spark, root)
+    return clusters.service_clusters(t.service_calls)
+
+
+def failure_origins(spark, root):
+    t, _ = _ctx(spark, root)
+    return failures.failure_origins(t.spans)
+
+
 def edge_weights(spark, root):
     t, _ = _ctx(spark, root)
     return topology.edge_weights(t.service_calls)
@@ -318,6 +330,11 @@ def assemble_traces(spark, root):
     return jobs.write_assembled_traces(t.spans, scratch_path(spark, "assembled-traces"))
 
 
+def trace_lookup_table(spark, root):
+    t, p = _ctx(spark, root)
+    return jobs.write_trace_lookup(t.traces, t.spans, scratch_path(spark, "trace-lookup"), p.display_zone)
+
+
 def merge_late_spans(spark, root):
     t, p = _ctx(spark, root)
     path = scratch_path(spark, "merged-traces")
@@ -359,6 +376,11 @@ def log_high_water_mark(spark, root):
     return logs.log_high_water_mark(t.app_logs, p.tail_last_seen, p.tail_query)
 
 
+def error_log_patterns(spark, root):
+    t, p = _ctx(spark, root)
+    return logs.error_log_patterns(t.app_logs, p.release_time)
+
+
 def service_error_logs(spark, root):
     t, p = _ctx(spark, root)
     return logs.service_error_logs(t.app_logs, p.service, p.as_of, p.time_range)
@@ -407,6 +429,18 @@ def mean_score(spark, root):
     return feedback.mean_score(t.assessments, p.score_name)
 
 
+def evaluation_dataset(spark, root):
+    t, _ = _ctx(spark, root)
+    cases = feedback.evaluation_dataset(t.trace_records, t.assessments, t.expectations)
+    return jobs.write_evaluation_dataset(cases, scratch_path(spark, "evaluation-dataset"))
+
+
+def word_overlap_score(spark, root):
+    """Responses scored by the words they share with an accepted one."""
+    t, _ = _ctx(spark, root)
+    return feedback.score_responses(t.trace_records, t.expectations, feedback.word_overlap, "word_overlap")
+
+
 def experiment_feedback(spark, root):
     t, _ = _ctx(spark, root)
     return feedback.experiment_feedback(t.assessments, t.trace_records)

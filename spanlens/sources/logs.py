@@ -22,6 +22,11 @@ def read_log_batches(spark: SparkSession, path: str) -> DataFrame:
     any other top-level value, so such a file contributes nothing.
     """
     files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    return entries_of_batch(files)
+
+
+def entries_of_batch(files: DataFrame, *others: str) -> DataFrame:
+    """The entries in whole batch files, given as text in ``value``, with the ``others`` columns."""
     is_list = F.col("value").rlike(r"^\s*\[")
-    parsed = files.select(F.when(is_list, F.from_json("value", T.ArrayType(LOG_ENTRY))).alias("entries"))
-    return parsed.select(F.explode("entries").alias("e")).select("e.timestamp", "e.source", "e.message")
+    parsed = files.select(*others, F.when(is_list, F.from_json("value", T.ArrayType(LOG_ENTRY))).alias("entries"))
+    return parsed.select(*others, F.explode("entries").alias("e")).select(*others, "e.timestamp", "e.source", "e.message")

@@ -79,6 +79,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rationale", T.StringType()),
         T.StructField("created_ms", T.LongType()),
     ]),
+    "expectations": T.StructType([
+        T.StructField("expectation_id", T.StringType()),
+        T.StructField("trace_id", T.StringType()),
+        T.StructField("accepted_responses", T.ArrayType(T.StringType())),
+        T.StructField("source", T.StringType()),
+        T.StructField("created_ms", T.LongType()),
+    ]),
     "alert_rules": T.StructType([
         T.StructField("rule_id", T.LongType()),
         T.StructField("service_name", T.StringType()),

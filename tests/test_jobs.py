@@ -12,6 +12,7 @@ from spanlens.plans import jobs
 from spanlens.session import build_session, checkpoint_dir
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming import spans as streams
+from spanlens.streaming import trace_sessions
 
 
 def span(trace, number, start, arrived=None, service="api", duration=5.0):
@@ -60,11 +61,11 @@ def test_a_late_span_that_moves_a_trace_to_another_day_leaves_one_row(spark, fra
 
 
 def test_sessions_keep_microseconds(spark, frame, tmp_path):
-    source, table, state = (str(tmp_path / name) for name in ("in", "out", "state"))
+    source, store, table, state = (str(tmp_path / name) for name in ("in", "store", "out", "state"))
     frame(span("t1", 1, "2026-12-01 10:00:00.123456"), span("t1", 2, "2026-12-01 10:04:59.000001"),
           span("t1", 3, "2026-12-01 10:09:59.000001"), span("t2", 4, "2026-12-01 10:00:00.000009")).write.parquet(source)
-    streams.stream_assemble_traces(spark, source, table, state).awaitTermination()
-    rows = spark.read.parquet(table).select(
+    trace_sessions.stream_trace_sessions(spark, source, store, table, state).awaitTermination()
+    rows = trace_sessions.SessionStore(store).sessions_still_open(spark).select(
         "trace_id", F.date_format("session_start", "HH:mm:ss.SSSSSS"), F.date_format("session_end", "HH:mm:ss.SSSSSS"), "span_count")
     assert sorted(map(tuple, rows.collect())) == [
         ("t1", "10:00:00.123456", "10:09:59.000001", 2), ("t1", "10:09:59.000001", "10:14:59.000001", 1),
@@ -115,3 +116,35 @@ def test_reruns_replace_one_day_or_one_moment_only(spark, frame, tmp_path):
         stored = jobs.materialize_service_health(one, at, history, ["1h"])
     assert stored.count() == 2
     assert jobs.materialize_service_health(table(), "2026-12-01T10:05:00.5Z", history, ["1h"]).count() == 1
+
+
+def test_one_trace_is_looked_up_in_one_partition(spark, frame, tmp_path):
+    path = str(tmp_path / "lookup")
+    spans = frame(span("t1", 1, "2026-07-01 10:00:00", service="b"), span("t1", 1, "2026-07-01 10:00:00", service="b"),
+                  span("t1", 2, "2026-07-01 10:00:00", service="a"), span("t1", 3, "2026-07-01 10:00:00", service=None),
+                  span("t1", 4, "2026-07-01 10:00:00", service="c", duration=None), span("t1", 5, "2026-07-01 10:00:00", service="z", duration=9.0),
+                  span("other", 6, "2026-07-01 10:00:00"), *[span(f"u{i}", i, "2026-12-01 10:00:00") for i in range(50)])
+    traces = assemble_traces(spans.where("trace_id <> 'other'")).union(spark.createDataFrame(
+        [("bare", None, None, None, None, 0)], SCHEMAS["traces"]))
+    table = jobs.write_trace_lookup(traces, spans, path, "America/New_York", parts=8)
+    assert table.count() == 52
+    found = jobs.look_up_trace(spark, path, "t1")
+    row = found.first()
+    assert row.start_text == "2026-07-01 06:00:00"
+    assert [tuple(s) for s in row.services] == [("z", 9.0), (None, 5.0), ("a", 5.0), ("b", 5.0), ("c", None)]
+    assert found.count() == 1 and jobs.look_up_trace(spark, path, "other").count() == 0
+    assert tuple(jobs.look_up_trace(spark, path, "bare").first()) == ("bare", None, None, [])
+    read = {r[0] for r in found.select(F.input_file_name()).collect()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(read) == 1 and "PartitionFilters: [isnotnull(trace_part" in plan and "EqualTo(trace_id,t1)" in plan
+
+
+def test_assembled_table_has_one_file_per_partition(spark, frame, tmp_path):
+    path = tmp_path / "traces"
+    rows = [span(f"t{i}", i, "2026-12-01 10:00:00") for i in range(200)]
+    jobs.write_assembled_traces(frame(*rows).repartition(6), str(path), parts=16)
+    files = [list(part.glob("*.parquet")) for part in path.glob("trace_parts=16/trace_part=*")]
+    assert len(files) == 16 and all(len(found) == 1 for found in files)
+    late = span("t3", 900, "2026-12-01 09:00:00", arrived="2026-12-02 00:00:00")
+    merged = jobs.merge_late_spans_into(str(path), frame(*rows, late), "2026-12-01T12:00:00Z")
+    assert merged.count() == 200 and merged.where("trace_id = 't3'").first().span_count == 2

@@ -1,6 +1,6 @@
 """Log search and tail formatting on hand-made rows (made up for the test)."""
 
-from spanlens.operators.logs import log_high_water_mark, log_search, log_tail_since, with_log_date
+from spanlens.operators.logs import error_log_patterns, log_high_water_mark, log_search, log_tail_since, with_log_date
 
 
 def _logs(spark):
@@ -31,3 +31,14 @@ def test_tail_and_high_water(spark):
     assert hw0.high_water_mark == 0 and hw0.new_rows == 0
     dates = {r.timestamp: r.log_date for r in with_log_date(logs).collect()}
     assert dates[0] is None and str(dates[90061]) == "1970-01-02"
+
+
+def test_error_patterns(spark):
+    # Log entries made up for the test.
+    rows = [(10, "Traceback error\n  line 7\nKeyError: id42 in shard-9\n  \n"), (20, "x\nkeyerror: ID7 in Shard-1"),
+            (30, "ERROR 5 of 9  left"), (5, "error 1 of b2  left"), (40, "all fine"), (0, "error 3"), (None, "error 3"),
+            (50, "ERRORÉ\t7 x"), (50, None), (60, "error " + "a" * 100_000)]
+    logs = spark.createDataFrame([(t, "APP", m) for t, m in rows], "timestamp bigint, source string, message string")
+    got = {r.pattern: tuple(r)[1:] for r in error_log_patterns(logs, 20).collect()}
+    assert got == {"keyerror: # in #": (1, 1, 10, 20, False), "error # of #  left": (1, 1, 5, 30, False),
+                   "# x": (0, 1, 50, 50, True), "error " + "a" * 100_000: (0, 1, 60, 60, True)}

@@ -46,6 +46,13 @@ def test_exact_without_broadcast_and_by_counting_all_values(spark):
     _check(pdf, exact_percentiles_of_small_groups(sdf, ["k"], "v", PROBS).toPandas())
 
 
+def test_large_groups_are_ranked_in_parts(spark):
+    pdf, sdf = _frame(spark)
+    _check(pdf, exact_percentiles(sdf, ["k"], "v", PROBS, accuracy=300, sorted_values=0).toPandas())
+    whole = exact_percentiles(sdf, [], "v", PROBS, sorted_values=0).first()
+    assert np.allclose([whole.p0, whole.p50, whole.p95], np.quantile(pdf.v.dropna(), [0, 0.5, 0.95]), rtol=1e-12)
+
+
 def test_every_group_size_up_to_sixty(spark):
     rng = np.random.default_rng(3)
     pdf = pd.DataFrame([(n, float(v)) for n in range(1, 61) for v in rng.integers(0, 40, n)],

@@ -1,6 +1,12 @@
 """Recorded traces and feedback on hand-made rows (payloads made up for the test)."""
 
-from spanlens.operators.feedback import experiment_feedback, feedback_summary, mean_score, negative_feedback_cases, score
+import json
+
+import pandas as pd
+
+from spanlens.operators.feedback import (evaluation_dataset, experiment_feedback, feedback_summary, mean_score,
+                                         negative_feedback_cases, score, score_responses, word_overlap)
+from spanlens.plans.jobs import write_evaluation_dataset
 from spanlens.operators.records import (record_span_durations, trace_record_search, trace_record_span_preview,
                                         trace_records_by_tag, typed_records)
 from spanlens.sources.tables import SCHEMAS
@@ -55,3 +61,45 @@ def test_feedback(spark):
     sc = score(spark.createDataFrame([(1.0, 1.0), (0.0, 1.0)], "p double, t double"),
                lambda p, t: (p == t).astype(float), "p", "t", "exact").collect()[0]
     assert sc.mean == 0.5 and sc.scored == 2
+
+
+def _answered(trace, experiment, question, response):
+    request = json.dumps({"messages": [{"content": question}]})
+    reply = json.dumps({"choices": [{"message": {"content": response}}]})
+    return (trace, experiment, "OK", 1, 1, None, request, reply, None)
+
+
+def _expected_responses(spark):
+    # Chat turns made up for the test.
+    records = [_answered("r1", "e1", "Which port?", "Port 80 is open"), _answered("r2", "e1", "Which port?", "none"),
+               _answered("r3", "e2", "Which port?", "80"), _answered("r4", "e1", "Why?", ""),
+               _answered("r5", "e1", "Fine?", "yes"), ("r6", "e1", "OK", 1, 1, None, "cut {", None, None)]
+    accepted = [("x1", "r1", ["80", None, "port 80"], "HUMAN", 1), ("x1", "r1", ["80", None, "port 80"], "HUMAN", 1),
+                ("x2", "r2", ["Port 80", "80"], "EXPERT", 1), ("x3", "gone", ["a"], "HUMAN", 1),
+                ("x4", "r4", [" "], "HUMAN", 1), ("x5", "r5", [], "HUMAN", 1), ("x6", "r5", None, "HUMAN", 1),
+                ("x7", "r6", ["b"], "HUMAN", 1)]
+    ratings = [("a1", "r2", "user_rating", 4.0, "HUMAN", "u", None, 1), ("a2", "r3", "user_rating", 2.0, "HUMAN", "u", None, 1),
+               ("a2", "r3", "user_rating", 2.0, "HUMAN", "u", None, 1), ("a3", "r3", "user_rating", None, "HUMAN", "u", None, 1),
+               ("a4", "r5", "user_rating", 3.0, "HUMAN", "u", None, 1), ("a5", "r5", "relevance", 0.1, "CODE", "c", None, 1)]
+    return (spark.createDataFrame(records, SCHEMAS["trace_records"]), spark.createDataFrame(ratings, SCHEMAS["assessments"]),
+            spark.createDataFrame(accepted, SCHEMAS["expectations"]))
+
+
+def test_evaluation_dataset(spark, tmp_path):
+    records, ratings, accepted = _expected_responses(spark)
+    for _ in range(2):
+        stored = write_evaluation_dataset(evaluation_dataset(records, ratings, accepted), str(tmp_path / "cases"))
+    assert sorted(map(tuple, stored.collect()), key=str) == [
+        ("e1", "Which port?", 2, 4.0, ["80", "Port 80", "port 80"]), ("e1", "Why?", 1, None, [" "]),
+        ("e2", "Which port?", 1, 2.0, [])]
+
+
+def test_responses_count_with_their_best_score(spark):
+    records, _, accepted = _expected_responses(spark)
+    got = score_responses(records, accepted, word_overlap, "overlap").first()
+    # r1: {port, 80, is, open} against {port, 80}; r2: nothing shared; r4: no words on either side.
+    assert (got.metric, got.scored) == ("overlap", 3) and abs(got["mean"] - (4 / 6) / 3) < 1e-12
+    exact = score_responses(records, accepted, lambda p, t: (p == t).astype("float64"), "exact").first()
+    assert (exact["mean"], exact.scored) == (0.0, 3)
+    assert score_responses(records, accepted.limit(0), word_overlap, "overlap").first()["mean"] is None
+    assert word_overlap(pd.Series(["A  b", "", "É"]), pd.Series(["a c", "x", "é"])).tolist() == [0.5, 0.0, 1.0]
