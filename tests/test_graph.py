@@ -99,5 +99,8 @@ def test_reach_matches_bfs(spark):
         assert up == _bfs(edges, start, reverse=True)
     src = spark.createDataFrame([("n1",), ("n2",)], "origin string")
     multi = multi_source_reach(df, src).collect()
+    for steps in (None, 1, 3, 6):
+        by_joins = multi_source_reach(df, src, max_steps=steps, shared_edges=0).collect()
+        assert sorted(by_joins) == sorted(multi_source_reach(df, src, max_steps=steps).collect())
     assert {(r.origin, r.service_name): r.hops for r in multi} == {
         (o, k): v for o in ("n1", "n2") for k, v in _bfs(edges, o).items()}
