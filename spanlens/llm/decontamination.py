@@ -55,6 +55,10 @@ class ItemIndex:
         self.pairs, starts = np.unique(listed["pair"], return_index=True)
         self.starts = np.append(starts, len(listed))
         self.filter = HashIndex(self.pairs)
+        #: Items too short to align, by the bytes of their word hashes.
+        self.short: dict[bytes, list[int]] = {}
+        for number in np.flatnonzero((sizes > 0) & (sizes < self.least)):
+            self.short.setdefault(words[number].tobytes(), []).append(int(number))
 
     def item(self, number: int) -> np.ndarray:
         """The word hashes of an item."""
@@ -97,7 +101,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     common they are: ``similarity`` is its score (equal words less changed, missing and extra
     ones) per word of the item, ``start_word`` and ``end_word`` bound the passage.  An item held
     several times counts once, by its best passage.  A score under ``min_words`` (4 at least)
-    never counts, so shorter items match nothing.
+    never counts.  Shorter items, whose few words stand in many texts, only match a text that has
+    no other words.
 
     Items go through the documents in blocks of bounded size.  Null texts match nothing; rows
     with a null id are reported under it; repeated rows give one result.  An empty table on
@@ -124,6 +129,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
                 found = []
                 for doc_id, text in zip(batch["id"], batch["text"], strict=True):
                     words = word_hashes(plain_words(text))
+                    found += [(doc_id, ids[number], 1.0, 0, len(words))
+                              for number in index.short.get(words.tobytes(), ())]
                     for number, first, end in index.passages(words):
                         match = aligned(number, words[first:end].tobytes())
                         if match.score >= index.least[number]:

@@ -15,6 +15,8 @@ MAX_REPEAT_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINE_PERCENT = 30
 MAX_HOST_FAILURE_RATE = 0.5
+# A host is judged bad earlier if it lies so many standard deviations of all hosts above their mean.
+HOST_DEVIATIONS = 3.0
 
 
 def repeated_window_words(words: Column, length: int = 3) -> Column:
@@ -74,7 +76,8 @@ def host_failure_rates(measures: DataFrame) -> DataFrame:
 
     The hosts' rates are taken as draws from a beta distribution with the mean and spread
     that the table shows; the prior counts as much as that distribution is narrow.  A host
-    with few documents so stays near the mean, one with many keeps its own rate.
+    with few documents so stays near the mean, one with many keeps its own rate.  ``usual_limit``
+    is the distribution's mean and ``HOST_DEVIATIONS`` of its standard deviations.
     """
     hosts = measures.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
@@ -89,10 +92,11 @@ def host_failure_rates(measures: DataFrame) -> DataFrame:
               / F.nullif(F.col("all_n") - F.col("n_squares") / F.col("all_n"), F.lit(0.0)))
     weight = F.greatest(F.lit(1.0), F.least(F.lit(10_000.0), F.coalesce(
         noise / F.nullif(F.greatest(spread, F.lit(0.0)), F.lit(0.0)) - 1, F.lit(10_000.0))))
-    prior = totals.select("mean", weight.alias("weight"))
+    prior = totals.select("mean", weight.alias("weight")).withColumn("usual_limit", F.col("mean") + HOST_DEVIATIONS * F.sqrt(
+        F.greatest(F.lit(0.0), F.col("mean") * (1 - F.col("mean"))) / (F.col("weight") + 1)))
     return hosts.crossJoin(F.broadcast(prior)).select(
         "host", ((F.col("k") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
-                 ).alias("host_failure_rate"))
+                 ).alias("host_failure_rate"), "usual_limit")
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -103,8 +107,8 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Base rules drop documents of under 50 words and those with over half their words in
     repeated three-word windows.  Hosts are judged by the share of their documents that fail
     any rule, symbols and repeated lines included.  Where a host's shrunken share exceeds
-    ``max_host_failure_rate``, documents that fail one of the latter go as well; clean
-    documents stay on every host.
+    ``max_host_failure_rate``, or lies far above what is usual among hosts, documents that fail
+    one of the latter go as well; clean documents stay on every host.
 
     A null or empty text has no words and fails.  A document without a host is judged by the
     base rules alone.  Repeated rows and null ids stay; an empty table gives an empty result.
@@ -118,7 +122,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("base_failed", base_failed).withColumn("suspect", suspect)
         .withColumn("failed", F.col("base_failed") | F.col("suspect")), "host-quality-measures")
     hosts = stored(host_failure_rates(measures), "host-quality-hosts")
-    strict = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))
+    strict = F.coalesce(F.col("host_failure_rate") > F.least(F.lit(max_host_failure_rate), "usual_limit"), F.lit(False))
     return measures.join(hosts, "host", "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed",

@@ -51,7 +51,7 @@ def test_exact_and_edited_copies_of_items_are_found(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([*enumerate(items), (9, None)], "item_id long, text string")
     got = find_benchmark_passages(docs, benchmark).collect()
-    expected = {(10 * k + i, i) for k in range(3) for i in (1, 2, 3)} | {(None, 2), (300, 1), (300, 2), (300, 3)}
+    expected = {(10 * k + i, i) for k in range(3) for i in (1, 2, 3)} | {(None, 2), (202, 0), (300, 1), (300, 2), (300, 3)}
     assert {(r.doc_id, r.item_id) for r in got} == expected | {(1000 + i, 3) for i in range(60)}
     assert len(got) == len(expected) + 60
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
@@ -78,9 +78,10 @@ def test_copies_without_four_equal_words_in_a_row_are_found(spark):
 def test_every_text_over_the_limit_is_found(spark):
     rng = random.Random(3)
     items = [rng.choices(range(5), k=rng.randint(1, 30)) for _ in range(40)]
-    texts = [rng.choices(range(5), k=rng.randint(0, 60)) for _ in range(150)]
+    texts = [rng.choices(range(5), k=rng.randint(0, 60)) for _ in range(150)] + [[1, 2], [3], [0, 1, 2], items[0]]
+    items += [[1, 2], [0, 1, 2], []]
     expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
-                if best_score(item, text) >= max(4, len(item) / 2)}
+                if best_score(item, text) >= max(4, len(item) / 2) or 0 < len(item) < 4 and item == text}
 
     def table(lists, columns):
         return spark.createDataFrame([(i, " ".join(map(str, words))) for i, words in enumerate(lists)], columns)

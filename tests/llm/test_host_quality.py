@@ -31,6 +31,20 @@ def test_measures_equal_plain_counts(spark):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_a_host_far_above_a_low_mean_is_judged(spark):
+    rng = random.Random(13)
+
+    def text(signs):
+        return " ".join(f"w{rng.randint(0, 10**6)}" + "###" * signs for _ in range(60))
+
+    rows = [(i, text(i % 50 == 0), f"h{i % 40}.example") for i in range(2000)]
+    rows += [(5000 + i, text(i % 3 == 0), "odd.example") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.kept for r in judge_documents(docs).collect()}
+    assert all(kept[5000 + i] == (i % 3 > 0) for i in range(90))
+    assert sum(not kept[i] for i in range(2000)) <= 10 and all(kept[i] for i in range(2000) if i % 50)
+
+
 def test_hosts_that_fail_often_lose_their_suspect_documents_alone(spark):
     rng = random.Random(12)
 
