@@ -50,8 +50,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each text, and the text that they decode to."""
-    decoded = decode_tokens(encode_texts(docs))
+    """Token ids of each text, and the text that they decode to.
+
+    The ids are stored in between: done in one go, each task would hold two Python workers.
+    """
+    decoded = decode_tokens(stored(encode_texts(docs), "corpus-token-ids"))
     return decoded.select("doc_id", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
