@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spanlens.llm.word_windows import portions
 from spanlens.llm.worker import for_task
+from spanlens.session import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's split pattern: contractions, then letters, digits or other signs, each with
@@ -269,7 +270,7 @@ def decode_tokens(encoded: DataFrame, ids_column: str = "token_ids",
 
 def byte_bpe_round_trip(spark, root: str) -> DataFrame:
     """Token count and digests of the ids and decoded bytes of every text in ``documents``."""
-    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"))
+    encoded = stored(encode_texts(spark.read.parquet(f"{root}/documents.parquet")), "token-ids")
     return decode_tokens(encoded).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
