@@ -29,10 +29,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def null_typed(dtype: str) -> Column:
-    return F.lit(None).cast(dtype)
-
-
 def conform(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Select and cast to a fixed output schema given as (name, Spark SQL type) pairs."""
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in schema])

@@ -72,12 +72,6 @@ def in_baseline(ts: Column, as_of, r) -> Column:
     return (ts >= ts_lit(baseline_start(as_of, r))) & (ts < ts_lit(current_start(as_of, r)))
 
 
-def window_label(ts: Column, as_of, r) -> Column:
-    """'current', 'baseline' or null for a timestamp."""
-    return (F.when(in_current(ts, as_of, r), F.lit("current"))
-            .when(in_baseline(ts, as_of, r), F.lit("baseline")))
-
-
 def truncate(ts: Column, seconds: int) -> Column:
     """Floor a timestamp to a multiple of ``seconds`` since the epoch (UTC, any session zone)."""
     step = int(seconds) * 1_000_000

@@ -55,10 +55,3 @@ def _quote_ident(name: str) -> str:
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """Run a SQL statement with named parameters (``:name`` markers), never pasted text."""
     return spark.sql(text, args=dict(args or {}))
-
-
-def describe_result(df: DataFrame) -> DataFrame:
-    """Column positions, names and types of a result."""
-    spark = df.sparkSession
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
