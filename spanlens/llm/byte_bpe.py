@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.llm.word_windows import portions
-from spanlens.llm.worker import for_task
+from spanlens.llm.worker import kept
 from spanlens.session import stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -160,9 +160,6 @@ class TextEncoder:
         self.replay = MergeReplay(read_ranks(ranks))
         self.cache: dict[str, bytes] = {}
 
-    def forget(self) -> None:
-        self.cache.clear()
-
     @staticmethod
     def _chunks(text: str) -> tuple[str, list[str]]:
         """The text up to its first word after a space, and the rest without those spaces.
@@ -239,13 +236,13 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ranks = shared_ranks(docs.sparkSession, tokenizer_dir)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with for_task(("byte-bpe", ranks.value), lambda: TextEncoder(ranks.value)) as encoder:
-            for batch in batches:
-                done = 0
-                for texts in portions(batch["text"].tolist(), PORTION_CHARACTERS):
-                    ids = batch["id"].iloc[done:done + len(texts)]
-                    done += len(texts)
-                    yield pd.DataFrame({"id": ids.array, "token_ids": encoder.encode(texts)})
+        encoder = kept(("byte-bpe", ranks.value), lambda: TextEncoder(ranks.value))
+        for batch in batches:
+            done = 0
+            for texts in portions(batch["text"].tolist(), PORTION_CHARACTERS):
+                ids = batch["id"].iloc[done:done + len(texts)]
+                done += len(texts)
+                yield pd.DataFrame({"id": ids.array, "token_ids": encoder.encode(texts)})
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
