@@ -36,6 +36,10 @@ def render(name: str, params=None) -> str:
         "statuses_sql": ", ".join("'" + x.replace("'", "''") + "'" for x in p.statuses.split("|")),
         "min_error_rate": float(p.min_error_rate),
         "min_requests": int(p.min_requests),
+        "cutoff": to_instant(p.merge_cutoff).strftime("%Y-%m-%d %H:%M:%S+00"),
+        "timeline_start": to_instant(p.timeline_start).strftime("%Y-%m-%d %H:%M:%S+00"),
+        "timeline_end": to_instant(p.timeline_end).strftime("%Y-%m-%d %H:%M:%S+00"),
+        "timeline_step": range_seconds(p.timeline_step),
         "compare_sql": ", ".join("('" + x.replace("'", "''") + "')" for x in p.compare.split("|")),
     }
     return (_HERE / f"{name}.sql").read_text().format(**values)

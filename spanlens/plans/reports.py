@@ -14,9 +14,10 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlens.functions.timerange import current_start, to_instant, ts_lit
 from spanlens.operators import (anomalies, audits, clusters, dashboard, failures, feedback, health, incidents,
                                 latency, logs, metrics, reach, records, root_cause, spans, topology, traces)
-from spanlens.plans import jobs
+from spanlens.plans import corrections, jobs, log_index
 from spanlens.session import scratch_path, stored
 from spanlens.sources import catalog
 from spanlens.sources.tables import SCHEMAS, Tables
@@ -184,6 +185,28 @@ def hourly_percentiles_from_rollup(spark, root):
     return metrics.hourly_percentiles_from_rollup(stored)
 
 
+def correct_minute_rollup(spark, root):
+    """Rollup of the spans known at the cutoff, corrected for those that came later."""
+    t, p = _ctx(spark, root)
+    traces_path, path = scratch_path(spark, "traces"), scratch_path(spark, "minute-rollup")
+    known = t.spans.where(F.col("ingested_at") <= ts_lit(p.merge_cutoff))
+    jobs.write_minute_rollup(jobs.write_assembled_traces(known, traces_path), path)
+    traces = jobs.merge_late_spans_into(traces_path, t.spans, p.merge_cutoff)
+    rollup = corrections.correct_minute_rollup(traces, t.spans, p.merge_cutoff, path)
+    return rollup.select(*[c for c, _ in metrics.ROLLUP_SCHEMA])
+
+
+def correct_health_history(spark, root):
+    """Changes that spans after the cutoff make to the health history stored at the cutoff."""
+    t, p = _ctx(spark, root)
+    traces_path, path = scratch_path(spark, "traces"), scratch_path(spark, "health-timeline")
+    grid = (p.timeline_start, min(to_instant(p.timeline_end), to_instant(p.merge_cutoff)), p.timeline_step)
+    known = t.spans.where(F.col("ingested_at") <= ts_lit(p.merge_cutoff))
+    corrections.write_health_timeline(jobs.write_assembled_traces(known, traces_path), path, *grid)
+    traces = jobs.merge_late_spans_into(traces_path, t.spans, p.merge_cutoff)
+    return corrections.correct_health_history(traces, t.spans, p.merge_cutoff, path, *grid)
+
+
 def trend_anomalies(spark, root):
     t, p = _ctx(spark, root)
     return anomalies.trend_anomalies(t.traces, p.as_of, p.anomaly_range, p.anomaly_k, p.anomaly_n)
@@ -366,6 +389,15 @@ def log_search(spark, root):
     return logs.log_search(t.app_logs, p.log_query)
 
 
+def indexed_log_search(spark, root):
+    """The same search over a stored and indexed log table."""
+    t, p = _ctx(spark, root)
+    path, index = scratch_path(spark, "app-logs"), scratch_path(spark, "log-index")
+    jobs.append_logs(t.app_logs, path)
+    log_index.index_log_files(spark, path, index)
+    return log_index.indexed_log_search(spark, path, index, p.log_query)
+
+
 def log_tail_since(spark, root):
     t, p = _ctx(spark, root)
     return logs.log_tail_since(t.app_logs, p.tail_last_seen, p.tail_query)
@@ -481,5 +513,4 @@ GROUP BY service_name
 def run_sql(spark, root):
     _, p = _ctx(spark, root)
     catalog.register_tables(spark, root, ["spans", "traces", "service_calls", "app_logs"])
-    from spanlens.functions.timerange import current_start
     return catalog.run_sql(spark, SPANS_BY_SERVICE_SQL, {"since": current_start(p.as_of, "24h")})
