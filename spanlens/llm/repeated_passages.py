@@ -44,10 +44,21 @@ def _whole(hashes: np.ndarray) -> int:
     return int(window_hashes(hashes, len(hashes))[0].view(np.int64))
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that rows of more than one document hold."""
-    return (rows.groupBy(key).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-            .where(F.col("low") < F.col("high")).select(key))
+def _salted(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number from 0 to 63 that splits the rows of a very common key."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(64)).cast("int"))
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keys that rows of more than one document hold, with the smallest id as ``first``.
+
+    A key has one row for each salt that it occurs with, so joins on key and salt don't bring
+    all rows of a common key to one task.
+    """
+    found = rows.groupBy(*keys).agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                    F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+    salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("salts", i) == 1)
+    return found.where(F.col("first") < F.col("last")).select(*keys, "first", F.explode(salts).alias("salt"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
@@ -119,17 +130,17 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     copies = labelled.where(F.col("id") > F.col("first")).groupBy("id").agg(
         F.collect_set("whole").alias("copy"))
 
-    seeds = labelled.where(F.col("id") == F.col("first")).select(
-        "id", F.explode(F.arrays_zip("short", "middle")).alias("s")).select("id", "s.short", "s.middle")
-    repeated = stored(seeds.join(_shared(seeds, "short"), "short"), "passages-short")
-    doubled = _shared(repeated.where(F.col("middle") != 0), "middle").withColumn("again", F.lit(True))
-    alive = repeated.join(doubled, "middle", "left").groupBy("id").agg(
+    seeds = _salted(labelled.where(F.col("id") == F.col("first")).select(
+        "id", F.explode(F.arrays_zip("short", "middle")).alias("s")).select("id", "s.short", "s.middle"))
+    repeated = stored(seeds.join(_shared(seeds, "short").drop("first"), ["short", "salt"]), "passages-short")
+    doubled = _shared(repeated.where(F.col("middle") != 0), "middle")
+    alive = repeated.join(doubled, ["middle", "salt"], "left").groupBy("id").agg(
         F.collect_set("short").alias("short"),
-        F.collect_set(F.when(F.col("again"), F.col("middle"))).alias("middle"))
-    windows = stored(named.join(alive, "id").mapInPandas(
-        full_windows, f"id {id_type}, full long, half long"), "passages-windows")
-    earliest = windows.groupBy("full", "half").agg(F.min("id").alias("first"))
-    found = (windows.join(earliest, ["full", "half"]).where(F.col("first") < F.col("id"))
+        F.collect_set(F.when(F.col("first").isNotNull(), F.col("middle"))).alias("middle"))
+    windows = _salted(stored(named.join(alive, "id").mapInPandas(
+        full_windows, f"id {id_type}, full long, half long"), "passages-windows"))
+    found = (windows.join(_shared(windows, "full", "half"), ["full", "half", "salt"])
+             .where(F.col("first") < F.col("id"))
              .groupBy("id").agg(F.collect_set("full").alias("found")))
 
     answers = copies.join(found, "id", "full")
