@@ -5,6 +5,7 @@ version, or the clause that only it has.  ``bsd`` is what all BSD licenses begin
 """
 
 _GNU = {
+    "gpl-1.0": ("General Public License", "1", "February 1989"),
     "gpl-2.0": ("General Public License", "2", "June 1991"),
     "gpl-3.0": ("General Public License", "3", "29 June 2007"),
     "lgpl-2.0": ("Library General Public License", "2", "June 1991"),
@@ -18,7 +19,7 @@ def _gnu_notices(license: str, version: str, date: str) -> list[str]:
     notices = [
         f"This work is licensed under the GNU {license}, version {version}",
         f"under the terms of the GNU {license} version {version} as published by the Free Software Foundation",
-        f"GNU {license} Version {version}, {date}",
+        f"GNU {license} Version {version}, {date} Copyright (C)",
     ]
     for work in ("program", "library"):
         for which in (f"either version {version} of the License, or (at your option) any later version",
@@ -31,6 +32,9 @@ def _gnu_notices(license: str, version: str, date: str) -> list[str]:
     return notices
 
 
+# Versions of the GNU Free Documentation License, with their dates.
+_FREE_DOCUMENTATION = {"1.1": "March 2000", "1.2": "November 2002", "1.3": "3 November 2008"}
+
 _CREATIVE_COMMONS = {
     "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial",
     "by-nd": "Attribution-NoDerivatives", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
@@ -87,6 +91,18 @@ NOTICES = {
     ],
     "mit-0": [_MIT_GRANT + ". THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED"],
     **{name: _gnu_notices(*about) for name, about in _GNU.items()},
+    **{f"gfdl-{version}": [
+        f"GNU Free Documentation License Version {version}, {date}",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        f"Documentation License, Version {version} or any later version published by the Free Software Foundation",
+    ] for version, date in _FREE_DOCUMENTATION.items()},
+    "artistic-1.0": [
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package, while "
+        "giving the users of the package the right to use and distribute the Package in a more-or-less customary "
+        "fashion, plus the right to make reasonable modifications.",
+    ],
+    "artistic-2.0": ["The Artistic License 2.0", "Licensed under the Artistic License 2.0"],
     "bsd": [_BSD_START],
     "bsd-2-clause": ["Licensed under the BSD 2-Clause License", _BSD_START + _BSD_BINARY + _BSD_END],
     "bsd-3-clause": ["Licensed under the BSD 3-Clause License", _BSD_START + _BSD_BINARY + _BSD_NAMES + _BSD_END],
@@ -102,7 +118,7 @@ NOTICES = {
         "http://www.mozilla.org/MPL/",
     ],
     "mpl-2.0": [
-        "Mozilla Public License Version 2.0",
+        "Mozilla Public License Version 2.0 1. Definitions",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],

@@ -8,6 +8,7 @@ from spanlens.llm.alignment import local_alignment
 from spanlens.llm.decontamination import find_benchmark_passages
 from spanlens.llm.license_texts import NOTICES
 from spanlens.llm.licenses import MIN_COVERAGE, LicenseIndex, scan_licenses
+from spanlens.llm.word_windows import plain_words, word_hashes
 
 
 def best_score(a, b):
@@ -133,3 +134,25 @@ def test_licenses_are_told_from_their_neighbours():
     names = ("3. Neither the name of Frob nor the names of its contributors may be used to endorse or promote products "
              "derived from this software without specific prior written permission. ")
     assert [found(bsd.format(clause)) for clause in ("", names)] == [["bsd-2-clause"], ["bsd-3-clause"]]
+
+
+def test_a_license_that_only_names_another_is_not_taken_for_it():
+    text = ("\"Secondary License\" means either the GNU General Public License, Version 2.0, the GNU Lesser General "
+            "Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions")
+    assert LicenseIndex(NOTICES).find(text, MIN_COVERAGE) == []
+
+
+def test_scan_equals_aligning_every_wording():
+    index = LicenseIndex(NOTICES)
+    for wordings in NOTICES.values():
+        # An edited copy, made up for the test: every 14th word is missing.
+        kept = [word for i, word in enumerate(plain_words(wordings[-1])) if i % 14 != 9]
+        text = b" ".join([b"before"] * 30 + kept + [b"after"] * 30).decode()
+        words = word_hashes(plain_words(text))
+        best = []
+        for name, wording in index.wordings:
+            match = local_alignment(wording, words, 0, len(words) + len(wording))
+            if match.score >= MIN_COVERAGE * len(wording):
+                best.append((-match.score, -match.score / len(wording), match.start, name, match.end))
+        expected = [(name, -share, start, end) for _, share, start, name, end in sorted(best)[:1]]
+        assert index.find(text, MIN_COVERAGE) == expected, wordings[-1]
