@@ -22,9 +22,12 @@ GRAM = 3
 
 def _grams(text: Column) -> Column:
     """The distinct sequences of ``GRAM`` characters in a text; none for a shorter or null one."""
-    letters = F.split(F.lower(text), "")
-    starts = F.when(F.size(letters) >= GRAM, F.sequence(F.lit(0), F.size(letters) - GRAM)).otherwise(F.array())
-    return F.array_distinct(F.transform(starts, lambda i: F.concat(*[F.get(letters, i + k) for k in range(GRAM)])))
+    def sequences(letters: Column) -> Column:
+        starts = F.when(F.size(letters) >= GRAM, F.sequence(F.lit(0), F.size(letters) - GRAM)).otherwise(F.array())
+        return F.transform(starts, lambda i: F.concat(*[F.get(letters, i + k) for k in range(GRAM)]))
+
+    # As the element of an array, the split text is worked out once and not for each sequence.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.split(F.lower(text), "")), sequences)))
 
 
 def _log_files(spark: SparkSession, logs_path: str) -> DataFrame:

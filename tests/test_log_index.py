@@ -1,5 +1,6 @@
 """Searching stored logs through their index, on log entries made up for the test."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -52,3 +53,13 @@ def test_entries_after_the_last_indexing_are_found_and_indexed_once(spark, store
     assert log_index.index_log_files(spark, logs, index).count() == size
     assert len(lines(log_index.indexed_log_search(spark, logs, index, "failed"))) == 2
     assert lines(log_index.indexed_log_search(spark, logs, index, "quiet second")) == []
+
+
+def test_time_to_index_a_long_entry_grows_with_its_length(spark, tmp_path):
+    logs, index = str(tmp_path / "logs"), str(tmp_path / "index")
+    text = " ".join(str(n) for n in range(12_000))
+    jobs.append_logs(spark.createDataFrame([(DAY, "APP", text)], SCHEMAS["app_logs"]), logs)
+    began = time.monotonic()
+    grams = log_index.index_log_files(spark, logs, index)
+    assert grams.count() == 1 + len({text[i:i + 3] for i in range(len(text) - 2)})
+    assert time.monotonic() - began < 20
