@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanlens.functions.timerange import minute
-from spanlens.operators.spans import distinct_span_rows, row_key
+from spanlens.operators.spans import span_key
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming.sinks import Changelog
 
@@ -29,21 +29,26 @@ def on_time_rows(batch: DataFrame, newest_before: int = ALWAYS, lateness: int =
     """Rows that start at most ``lateness`` before the newest start among rows ingested earlier.
 
     ``newest_before`` is the newest start of earlier batches, so the result doesn't depend on how
-    the rows are split into batches.  The running maximum is taken per minute of arrival first
-    and then within each minute.
+    the rows are split into batches.  The newest starts before and after a row's minute of arrival
+    settle almost every row.  Only for the others is the running maximum taken within the minute.
     """
     def so_far(window: WindowSpec) -> Column:
         return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    arrivals = batch.groupBy("ingested_at").agg(F.max(F.unix_micros("start_time")).alias("newest")).withColumn(
-        "minute", minute(F.col("ingested_at")))
-    minutes = arrivals.groupBy("minute").agg(F.max("newest").alias("newest")).select(
-        "minute", so_far(Window.orderBy("minute")).alias("by_minute"))
-    known = arrivals.withColumn("in_minute", so_far(Window.partitionBy("minute").orderBy("ingested_at"))).join(
-        minutes, "minute").select("ingested_at", F.greatest(
-            "by_minute", "in_minute", F.lit(newest_before).cast("long")).alias("newest"))
-    late = F.unix_micros("start_time") < F.coalesce("newest", F.lit(newest_before)) - lateness
-    return batch.join(known, "ingested_at", "left").where(~late).drop("newest")
+    start, known = F.unix_micros("start_time"), F.lit(newest_before).cast("long")
+    rows = batch.withColumn("minute", minute(F.col("ingested_at")))
+    minutes = rows.groupBy("minute").agg(F.max(start).alias("newest")).select(
+        "minute", F.greatest(so_far(Window.orderBy("minute")), known).alias("before"), "newest")
+    placed = rows.join(F.broadcast(minutes), "minute", "left").withColumn("before", F.coalesce("before", known))
+    settled = start >= F.greatest("before", "newest") - lateness
+    open_rows = placed.where(~settled & (start >= F.col("before") - lateness))
+
+    arrivals = rows.join(F.broadcast(open_rows.select("minute").distinct()), "minute", "left_semi").groupBy(
+        "minute", "ingested_at").agg(F.max(start).alias("newest")).select(
+        "ingested_at", so_far(Window.partitionBy("minute").orderBy("ingested_at")).alias("in_minute"))
+    late = start < F.greatest("before", "in_minute") - lateness
+    return placed.where(settled).select(*batch.columns).union(
+        open_rows.join(arrivals, "ingested_at", "left").where(~late).select(*batch.columns))
 
 
 def _hour_number() -> Column:
@@ -55,13 +60,13 @@ class OnTimeSpans:
 
     Keeps the given ``columns`` and ``row_key``, a digest of the whole row, so that only exact
     repeats are equal.  With ``unique`` a row that an earlier batch stored is not stored again;
-    for that, the stored rows of the same hours are compared.
+    for that, the stored rows of the same hours and times of arrival are compared.
     """
 
     def __init__(self, path: str, columns: Sequence[str] = tuple(MEASURED), unique: bool = False):
         self.rows = Changelog(f"{path}/rows", partition_by=["start_hour"])
         self.newest = Changelog(f"{path}/newest")
-        self.columns = list(columns)
+        self.columns = [*columns, "ingested_at"] if unique else list(columns)
         self.unique = unique
         types = {field.name: field.dataType.simpleString() for field in SCHEMAS["spans"]}
         self.schema = ", ".join([*(f"{c} {types[c]}" for c in self.columns), "row_key string", "start_hour long"])
@@ -82,15 +87,20 @@ class OnTimeSpans:
         """Stores a batch; the newest start before it and after it."""
         spark = batch.sparkSession
         before = self.newest_start(spark, batch_id - 1)
-        found = batch.agg(F.max(F.unix_micros("start_time"))).first()[0]
-        after = before if found is None else max(before, found)
-        rows = distinct_span_rows(on_time_rows(batch, before))
-        rows = rows.select(*self.columns, row_key(rows.columns).alias("row_key"), _hour_number().alias("start_hour"))
+        found = batch.agg(F.max(F.unix_micros("start_time")).alias("newest"), F.min("ingested_at").alias("first"),
+                          F.max("ingested_at").alias("last"))
+        newest = found.first()["newest"]
+        after = before if newest is None else max(before, newest)
+        rows = on_time_rows(batch, before).select(
+            *self.columns, span_key().alias("row_key"), _hour_number().alias("start_hour"))
         if self.unique and batch_id > 0:
             hours = batch.select(_hour_number().alias("start_hour")).distinct()
-            known = self.before(spark, batch_id).select("start_hour", "row_key").join(
-                F.broadcast(hours), "start_hour", "left_semi")
-            rows = rows.join(known, ["start_hour", "row_key"], "left_anti").select(*rows.columns)
+            known = self.before(spark, batch_id).join(F.broadcast(hours), "start_hour", "left_semi").join(
+                F.broadcast(found), F.col("ingested_at").between(F.col("first"), F.col("last")), "left_semi")
+            rows = rows.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1))).groupBy(
+                *rows.columns).agg(F.max("known").alias("known")).where("known = 0").drop("known")
+        else:
+            rows = rows.distinct()
         self.rows.write(rows, batch_id)
         self.newest.write(spark.createDataFrame([(after,)], "newest long").coalesce(1), batch_id)
         return before, after
