@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.functions.frames import join_null_safe
-from spanlens.functions.quantiles import percentiles_of_counts
+from spanlens.functions.quantiles import parts_at_ranks, percentiles_of_parts
 from spanlens.functions.timerange import minute, truncate
 from spanlens.operators.metrics import grouped_metrics
+from spanlens.session import stored
 from spanlens.streaming.on_time import HOUR, SECOND, OnTimeSpans
 from spanlens.streaming.sinks import Changelog
 from spanlens.streaming.spans import read_span_stream, run_batches
@@ -68,26 +69,47 @@ def pane_counts(rows: DataFrame) -> DataFrame:
         "pane_hour", F.floor(F.unix_micros("pane") / HOUR))
 
 
+def _spaced(start: str, seconds: int, direction: int):
+    """The instants from ``start`` on, or back from it, that are five minutes apart."""
+    return F.transform(F.sequence(F.lit(0), F.lit(seconds - PANE_SECONDS), F.lit(PANE_SECONDS)),
+                       lambda step: F.timestamp_micros(F.unix_micros(start) + step.cast("long") * (direction * SECOND)))
+
+
 def _windows_of(pane: str, seconds: int):
     """The starts of all windows that hold a pane; there is one every five minutes."""
-    return F.transform(F.sequence(F.lit(0), F.lit(seconds - PANE_SECONDS), F.lit(PANE_SECONDS)),
-                       lambda back: F.timestamp_micros(F.unix_micros(pane) - back.cast("long") * SECOND))
+    return _spaced(pane, seconds, -1)
+
+
+def _duration_part(duration: str):
+    """The number of the range of durations that this one is in; ranges are about 5 % wide."""
+    value = F.col(duration)
+    size = F.least(F.floor(F.log1p(F.abs(value)) * 20), F.lit(1 << 40))
+    return F.when(F.isnan(value), F.lit(1 << 41)).otherwise(F.signum(value).cast("long") * size)
 
 
 def trailing_metrics(panes: DataFrame, touched: DataFrame, seconds: int = 3600) -> DataFrame:
     """Metrics of the ``touched`` windows (service_name, window_start) from the counts of panes.
 
-    Counts of equal durations are added up within a pane first, so what is handed to each of a
-    pane's windows is a row per distinct duration, not per span.
+    A pane is in many windows, so what those get of it is one count per range of durations.  The
+    counts tell in which ranges a window's percentiles lie, and only the durations in those are
+    ranked.
     """
-    merged = panes.groupBy("service_name", "pane", "duration_ms").agg(
-        F.sum("n").alias("n"), F.sum("errors").alias("errors"))
-    spread = merged.withColumn("window_start", F.explode(_windows_of("pane", seconds)))
-    counts = join_null_safe(spread, touched, WINDOW_KEYS, "left_semi").groupBy(*WINDOW_KEYS, "duration_ms").agg(
-        F.sum("n").alias("n"), F.sum("errors").alias("errors"))
+    merged = stored(panes.groupBy("service_name", "pane", "duration_ms").agg(
+        F.sum("n").alias("n"), F.sum("errors").alias("errors")).withColumn("__part", _duration_part("duration_ms")),
+        "pane-counts")
+    sums = [F.sum("n").alias("n"), F.sum("errors").alias("errors")]
+    spread = merged.groupBy("service_name", "pane", "__part").agg(*sums).withColumn(
+        "window_start", F.explode(_windows_of("pane", seconds)))
+    counts = stored(join_null_safe(spread, touched, WINDOW_KEYS, "left_semi").groupBy(
+        *WINDOW_KEYS, "__part").agg(*sums), "window-counts")
     totals = counts.groupBy(*WINDOW_KEYS).agg(F.sum("n").alias("request_count"), F.sum("errors").alias("error_count"))
-    percentiles = percentiles_of_counts(counts, WINDOW_KEYS, "duration_ms", "n", [0.5, 0.95],
-                                        ["latency_p50", "latency_p95"])
+
+    probs = [0.5, 0.95]
+    wanted = parts_at_ranks(counts.where("__part IS NOT NULL").withColumnRenamed("n", "__size"), WINDOW_KEYS, probs)
+    wanted = wanted.withColumn("pane", F.explode(_spaced("window_start", seconds, 1)))
+    near = join_null_safe(merged, wanted, ["service_name", "pane", "__part"]).groupBy(
+        *WINDOW_KEYS, "__part", "__n", "__before", "duration_ms").agg(F.sum("n").alias("n"))
+    percentiles = percentiles_of_parts(near, WINDOW_KEYS, "duration_ms", "n", probs, ["latency_p50", "latency_p95"])
     return join_null_safe(totals, percentiles, WINDOW_KEYS, "left").select(
         *WINDOW_KEYS, _window_end(seconds).alias("window_end"), "request_count", "error_count",
         (F.col("request_count") / F.lit(float(seconds))).alias("requests_per_second"),
