@@ -30,8 +30,9 @@ def added_calls(new: DataFrame, old: DataFrame) -> DataFrame:
         old.join(touched, "trace_id", "left_semi").withColumn("old", F.lit(1))).where(F.col("service_name").isNotNull())
 
     def side(link: str, service: str, name: str) -> DataFrame:
-        return rows.where(F.col(link).isNotNull()).groupBy(
-            "trace_id", F.col(link).alias("link"), F.col("service_name").alias(service)).agg(
+        linked = rows.where(F.col(link).isNotNull()).select(
+            "trace_id", F.col(link).alias("link"), F.col("service_name").alias(service), "old")
+        return linked.repartition("trace_id", "link").groupBy("trace_id", "link", service).agg(
             F.count("*").alias(name), F.sum("old").alias(f"{name}_before"))
 
     pairs = side("span_id", "source_service", "parents").join(
