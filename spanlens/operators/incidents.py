@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanlens.functions.timerange import TIME_RANGES, truncate
 from spanlens.operators.health import NUMERIC_HEALTH_COLUMNS, _compare, unpivot_metrics
 from spanlens.operators.metrics import grouped_metrics
-from spanlens.operators.spans import distinct_span_rows
+from spanlens.operators.spans import span_hash, span_key, without_repeats
 from spanlens.session import stored
 
 # Every window is made up of whole slots of this many seconds.
@@ -78,20 +78,26 @@ def alert_incidents(spans: DataFrame, rules: DataFrame, logs: DataFrame) -> Data
     Spans and logs are brought down to what each slot of 15 minutes holds before they meet the
     incidents, so a long incident or many rules don't multiply the rows.
     """
-    rows = distinct_span_rows(spans)
-    named = rows.where(F.col("service_name").isNotNull())
-    windows = window_metrics(named, dict.fromkeys(TIME_RANGES, ALL_TIME))
+    named = spans.where(F.col("service_name").isNotNull())
+    measured = without_repeats(named.select(
+        "service_name", "start_time", "duration_ms", "is_error", span_hash().alias("row_hash"), span_key().alias("row_key")))
+    windows = window_metrics(measured, dict.fromkeys(TIME_RANGES, ALL_TIME))
     incidents = stored(join_incidents(rule_breaches(windows, rules)), "incidents")
     key = ["rule_id", "service_name", "started"]
     slots = incidents.select(*key, F.explode(F.sequence(
         F.floor(F.col("started") / SLOT), F.floor(F.col("ended") / SLOT) - 1)).alias("slot"))
 
     at = _slot(F.unix_micros("start_time") / 1_000_000)
-    traces = named.select("service_name", at, "trace_id").distinct()
-    parents = named.select("trace_id", F.col("span_id").alias("parent_span_id"),
-                           F.col("service_name").alias("caller")).distinct()
-    callers = named.select("service_name", at, "trace_id", "parent_span_id").distinct().join(
-        parents, ["trace_id", "parent_span_id"]).where(
+    # A trace counts in the first of an incident's slots that it has, so it is noted with the slot before.
+    visits = named.select("service_name", "trace_id", at).repartition("service_name", "trace_id").distinct()
+    earlier = F.lag("slot").over(Window.partitionBy("service_name", "trace_id").orderBy("slot"))
+    traces = visits.withColumn("earlier", earlier).groupBy("service_name", "slot", "earlier").agg(
+        F.count("*").alias("traces"))
+    # Both sides are dealt out as the join needs them, so removing repeats takes no other shuffle.
+    parents = named.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("service_name").alias("caller"))
+    children = named.where(F.col("parent_span_id").isNotNull()).select("trace_id", "parent_span_id", "service_name", at)
+    callers = children.repartition("trace_id", "parent_span_id").distinct().join(
+        parents.repartition("trace_id", "parent_span_id").distinct(), ["trace_id", "parent_span_id"]).where(
         F.col("caller") != F.col("service_name")).select("service_name", "slot", "caller").distinct()
 
     message = F.lower("message")
@@ -104,10 +110,12 @@ def alert_incidents(spans: DataFrame, rules: DataFrame, logs: DataFrame) -> Data
     def per_incident(found: DataFrame, count: Column) -> DataFrame:
         return slots.join(found, ["service_name", "slot"]).groupBy(*key).agg(count)
 
+    new = F.col("earlier").isNull() | (F.col("earlier") < F.floor(F.col("started") / SLOT))
+
     def instant(name: str) -> Column:
         return F.timestamp_seconds(name).alias(name)
 
-    return (incidents.join(per_incident(traces, F.countDistinct("trace_id").alias("traces")), key, "left")
+    return (incidents.join(per_incident(traces, F.sum(F.when(new, F.col("traces"))).alias("traces")), key, "left")
             .join(per_incident(callers, F.countDistinct("caller").alias("callers")), key, "left")
             .join(per_incident(mentions, F.sum("lines").alias("log_entries")), key, "left")
             .select("rule_id", "service_name", instant("started"), instant("ended"), "metric", "severity",
