@@ -42,7 +42,7 @@ def stream_minute_metrics(spark: SparkSession, source: str, store: str, table: s
     A batch reads the stored spans of the hours that it has rows for, and of those the minutes
     and services that it has rows for.
     """
-    spans, log = OnTimeSpans(store, unique=True), Changelog(table, WINDOW_KEYS)
+    spans, log = OnTimeSpans(store), Changelog(table, WINDOW_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -124,7 +124,7 @@ def stream_trailing_metrics(spark: SparkSession, source: str, store: str, table:
     ``store`` keeps the spans, to know repeats, and the counts of panes, which all windows are
     made from.
     """
-    spans, log = OnTimeSpans(store, unique=True), Changelog(table, WINDOW_KEYS)
+    spans, log = OnTimeSpans(store), Changelog(table, WINDOW_KEYS)
     panes = Changelog(f"{store}/panes", partition_by=["pane_hour"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

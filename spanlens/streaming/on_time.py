@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanlens.functions.timerange import minute
-from spanlens.operators.spans import span_key
+from spanlens.operators.spans import span_hash, span_key, without_repeats
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming.sinks import Changelog
 
@@ -59,17 +59,16 @@ class OnTimeSpans:
     """The on-time rows of a span stream, stored by hour of start, and how far it has read.
 
     Keeps the given ``columns`` and ``row_key``, a digest of the whole row, so that only exact
-    repeats are equal.  With ``unique`` a row that an earlier batch stored is not stored again;
-    for that, the stored rows of the same hours and times of arrival are compared.
+    repeats are equal.  A row that an earlier batch stored is not stored again; for that, the
+    stored rows of the same hours and times of arrival are compared.
     """
 
-    def __init__(self, path: str, columns: Sequence[str] = tuple(MEASURED), unique: bool = False):
+    def __init__(self, path: str, columns: Sequence[str] = tuple(MEASURED)):
         self.rows = Changelog(f"{path}/rows", partition_by=["start_hour"])
         self.newest = Changelog(f"{path}/newest")
-        self.columns = [*columns, "ingested_at"] if unique else list(columns)
-        self.unique = unique
+        self.columns = [*columns, "ingested_at"]
         types = {field.name: field.dataType.simpleString() for field in SCHEMAS["spans"]}
-        self.schema = ", ".join([*(f"{c} {types[c]}" for c in self.columns), "row_key string", "start_hour long"])
+        self.schema = ", ".join([*(f"{c} {types[c]}" for c in self.columns), "row_hash long", "row_key string", "start_hour long"])
 
     def newest_start(self, spark: SparkSession, batch_id: int) -> int:
         """The newest start read up to this batch, in microseconds."""
@@ -92,15 +91,13 @@ class OnTimeSpans:
         newest = found.first()["newest"]
         after = before if newest is None else max(before, newest)
         rows = on_time_rows(batch, before).select(
-            *self.columns, span_key().alias("row_key"), _hour_number().alias("start_hour"))
-        if self.unique and batch_id > 0:
+            *self.columns, span_hash().alias("row_hash"), span_key().alias("row_key"), _hour_number().alias("start_hour"))
+        known = None
+        if batch_id > 0:
             hours = batch.select(_hour_number().alias("start_hour")).distinct()
             known = self.before(spark, batch_id).join(F.broadcast(hours), "start_hour", "left_semi").join(
                 F.broadcast(found), F.col("ingested_at").between(F.col("first"), F.col("last")), "left_semi")
-            rows = rows.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1))).groupBy(
-                *rows.columns).agg(F.max("known").alias("known")).where("known = 0").drop("known")
-        else:
-            rows = rows.distinct()
+        rows = without_repeats(rows, known, batch.select(span_hash().alias("row_hash")))
         self.rows.write(rows, batch_id)
         self.newest.write(spark.createDataFrame([(after,)], "newest long").coalesce(1), batch_id)
         return before, after
@@ -115,10 +112,11 @@ class OnTimeSpans:
             F.col("batch_id") < batch_id).drop("batch_id")
 
     def between(self, spark: SparkSession, since: int, until: int) -> DataFrame:
-        """Distinct stored rows that start from ``since`` to before ``until``."""
+        """Stored rows that start from ``since`` to before ``until``."""
         if since >= until:
             return spark.createDataFrame([], self.schema)
         start = F.unix_micros("start_time")
         hours = F.col("start_hour").between(since // HOUR, until // HOUR)
         return spark.read.schema(self.schema).parquet(self.rows.path).where(
-            hours & (start >= since) & (start < until)).select(*self.columns, "row_key", "start_hour").distinct()
+            hours & (start >= since) & (start < until)).select(
+            *self.columns, "row_hash", "row_key", "start_hour")

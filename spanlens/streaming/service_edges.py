@@ -54,7 +54,7 @@ def stream_service_edges(spark: SparkSession, source: str, store: str, table: st
     ``current_edges`` reads.  A batch reads the stored links of its traces: let it gather some
     minutes of spans where the history is long.
     """
-    spans, log = OnTimeSpans(store, LINK_COLUMNS, unique=True), Changelog(table)
+    spans, log = OnTimeSpans(store, LINK_COLUMNS), Changelog(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
