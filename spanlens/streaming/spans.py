@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, rows_not_in
+from spanlens.operators.spans import SPAN_COLUMNS, bad_reason, span_hash, span_key, without_repeats
 from spanlens.functions.timerange import utc_date
-from spanlens.session import path_exists, stored
+from spanlens.session import path_exists
 from spanlens.sources.tables import SCHEMAS
 from spanlens.streaming.sinks import Changelog
 
@@ -26,11 +26,26 @@ def run_batches(df: DataFrame, name: str, checkpoint: str, handler, trigger: dic
     return writer.start()
 
 
+def _with_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"row_hash": span_hash(), "row_key": span_key()})
+
+
+def _new_rows(rows: DataFrame, log: Changelog, batch_id: int) -> DataFrame:
+    """Distinct rows that no earlier batch stored; repeats have the same time of arrival."""
+    known = None
+    if path_exists(rows.sparkSession, log.path):
+        arrivals = rows.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+        same_time = F.col("ingested_at").isNull() | F.col("ingested_at").between(F.col("first"), F.col("last"))
+        known = _with_keys(log.before(rows.sparkSession, batch_id, rows.schema).join(
+            F.broadcast(arrivals), same_time, "left_semi"))
+    return without_repeats(_with_keys(rows), known).drop("row_hash", "row_key")
+
+
 def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine: str,
                         checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None):
     """Load arriving span files into the clean span table, bad rows to quarantine.
 
-    A batch's rows are compared with those that earlier batches stored for the same dates, so
+    A batch's rows are compared with those of earlier batches that arrived in the same time, so
     rows are kept and repeats dropped however late they arrive, without stream state.  Each
     batch's good rows go to ``{table}/batch_id=n/start_date=...``; a batch that runs again
     replaces its own.
@@ -40,17 +55,11 @@ def stream_ingest_spans(spark: SparkSession, source: str, table: str, quarantine
     bad_log = Changelog(quarantine)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         tagged = batch.withColumn("reason", bad_reason())
-        good = (tagged.where(F.col("reason").isNull()).drop("reason")
-                .withColumn("start_date", utc_date(F.col("start_time"))).dropDuplicates(SPAN_COLUMNS))
-        bad = tagged.where(F.col("reason").isNotNull()).distinct()
-        if path_exists(session, table):
-            good = rows_not_in(good, good_log.before(session, batch_id, good.schema))
-        if path_exists(session, quarantine):
-            bad = bad.subtract(bad_log.before(session, batch_id, bad.schema))
-        good_log.write(stored(good, "new-spans"), batch_id)
-        bad_log.write(stored(bad, "new-bad-spans"), batch_id)
+        good = tagged.where(F.col("reason").isNull()).drop("reason").withColumn(
+            "start_date", utc_date(F.col("start_time")))
+        good_log.write(_new_rows(good, good_log, batch_id), batch_id)
+        bad_log.write(_new_rows(tagged.where(F.col("reason").isNotNull()), bad_log, batch_id), batch_id)
 
     return run_batches(stream, "ingest_spans", checkpoint, handle, trigger)
 
