@@ -30,7 +30,7 @@ class Changelog:
     def all_rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def of_batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+    def of_batch(self, spark: SparkSession, batch_id: int, schema: StructType | str) -> DataFrame:
         """What one batch stored."""
         return spark.read.schema(schema).parquet(f"{self.path}/batch_id={int(batch_id)}")
 

@@ -19,6 +19,9 @@ from spanlens.streaming.spans import read_span_stream, run_batches
 
 GAP = 300 * SECOND
 
+# What a session needs of its spans.
+SPAN_PARTS = ["trace_id", *MEASURED]
+
 SESSION_COLUMNS = ["session_start", "session_end", *ASSEMBLED_COLUMNS]
 
 
@@ -38,32 +41,37 @@ def with_sessions(rows: DataFrame, gap: int = GAP) -> DataFrame:
         "opens", "session")
 
 
-def assembled_sessions(rows: DataFrame) -> DataFrame:
-    """One assembled trace per session of ``with_sessions`` rows."""
-    grouped = rows.groupBy("trace_id", "session_start", "session_end").agg(
-        F.collect_list(F.struct("service_name", "duration_ms", "is_error")).alias("rows"))
-    return with_assembled_rows(grouped.withColumn("trace_start", F.col("session_start"))).select(*SESSION_COLUMNS)
+def grouped_sessions(rows: DataFrame) -> DataFrame:
+    """One row per session of distinct span rows, which are in the array ``rows``."""
+    return with_sessions(rows).groupBy("trace_id", "session_start", "session_end").agg(
+        F.collect_list(F.struct(*MEASURED)).alias("rows"))
+
+
+def assembled_sessions(sessions: DataFrame) -> DataFrame:
+    """One assembled trace per session of ``grouped_sessions``."""
+    return with_assembled_rows(sessions.withColumn("trace_start", F.col("session_start"))).select(*SESSION_COLUMNS)
 
 
 class SessionStore:
     """What the stream keeps below ``path``: on-time rows, and those of sessions still open."""
 
     def __init__(self, path: str):
-        self.spans = OnTimeSpans(path, ["trace_id", *MEASURED])
+        self.spans = OnTimeSpans(path, SPAN_PARTS)
         self.open_rows = Changelog(f"{path}/open-sessions")
 
     def final_rows(self, spark: SparkSession, batch_id: int, before: int, after: int) -> DataFrame:
         """Rows whose sessions may close while the newest start moves from ``before`` to ``after``."""
         since = before if before == ALWAYS else before - LATENESS
-        rows = self.spans.between(spark, since, after if after in (ALWAYS, NEVER) else after - LATENESS)
+        rows = self.spans.between(spark, since, after if after in (ALWAYS, NEVER) else after - LATENESS).select(
+            *SPAN_PARTS)
         if batch_id > 0:
-            rows = rows.unionByName(self.open_rows.of_batch(spark, batch_id - 1, self.spans.schema))
+            rows = rows.unionByName(self.open_rows.of_batch(spark, batch_id - 1, rows.schema))
         return rows
 
     def sessions_still_open(self, spark: SparkSession) -> DataFrame:
         """The sessions, as far as they are known, that the stream has not appended yet."""
         batch_id, newest = self.spans.last_batch(spark)
-        return assembled_sessions(with_sessions(self.final_rows(spark, batch_id + 1, newest, NEVER)))
+        return assembled_sessions(grouped_sessions(self.final_rows(spark, batch_id + 1, newest, NEVER)))
 
 
 def stream_trace_sessions(spark: SparkSession, source: str, store: str, table: str, checkpoint: str,
@@ -74,9 +82,9 @@ def stream_trace_sessions(spark: SparkSession, source: str, store: str, table: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         before, after = kept.spans.add(batch, batch_id)
-        rows = stored(with_sessions(kept.final_rows(session, batch_id, before, after)), "final-spans")
+        sessions = stored(grouped_sessions(kept.final_rows(session, batch_id, before, after)), "sessions")
         closed = F.unix_micros("session_end") <= after - LATENESS
-        log.write(assembled_sessions(rows.where(closed)), batch_id)
-        kept.open_rows.write(rows.where(~closed).drop("session_start", "session_end"), batch_id)
+        log.write(assembled_sessions(sessions.where(closed)), batch_id)
+        kept.open_rows.write(sessions.where(~closed).select("trace_id", F.inline("rows")), batch_id)
 
     return run_batches(read_span_stream(spark, source, files_per_batch), "trace_sessions", checkpoint, handle, trigger)
