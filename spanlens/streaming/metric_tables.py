@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spanlens.functions.frames import join_null_safe
 from spanlens.functions.quantiles import parts_at_ranks, percentiles_of_parts
+from spanlens.functions.quantiles import value_part as _duration_part
 from spanlens.functions.timerange import minute, truncate
 from spanlens.operators.metrics import grouped_metrics
 from spanlens.session import stored
-from spanlens.streaming.on_time import HOUR, SECOND, OnTimeSpans
+from spanlens.streaming.on_time import HOUR, LATENESS, SECOND, OnTimeSpans
 from spanlens.streaming.sinks import Changelog
 from spanlens.streaming.spans import read_span_stream, run_batches
 
@@ -46,10 +47,11 @@ def stream_minute_metrics(spark: SparkSession, source: str, store: str, table: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        spans.add(batch, batch_id)
+        newest_before, newest = spans.add(batch, batch_id)
         new = spans.of_batch(session, batch_id)
         touched = new.select("start_hour", "service_name", minute(F.col("start_time")).alias("minute")).distinct()
-        earlier = spans.before(session, batch_id).withColumn("minute", minute(F.col("start_time")))
+        earlier = spans.before(session, batch_id, newest_before - LATENESS, newest).withColumn(
+            "minute", minute(F.col("start_time")))
         again = join_null_safe(earlier, touched, ["start_hour", "service_name", "minute"], "left_semi")
         log.write(minute_metrics(new.unionByName(again.drop("minute"))), batch_id)
 
@@ -80,13 +82,6 @@ def _windows_of(pane: str, seconds: int):
     return _spaced(pane, seconds, -1)
 
 
-def _duration_part(duration: str):
-    """The number of the range of durations that this one is in; ranges are about 5 % wide."""
-    value = F.col(duration)
-    size = F.least(F.floor(F.log1p(F.abs(value)) * 20), F.lit(1 << 40))
-    return F.when(F.isnan(value), F.lit(1 << 41)).otherwise(F.signum(value).cast("long") * size)
-
-
 def trailing_metrics(panes: DataFrame, touched: DataFrame, seconds: int = 3600) -> DataFrame:
     """Metrics of the ``touched`` windows (service_name, window_start) from the counts of panes.
 

@@ -86,17 +86,15 @@ class OnTimeSpans:
         """Stores a batch; the newest start before it and after it."""
         spark = batch.sparkSession
         before = self.newest_start(spark, batch_id - 1)
-        found = batch.agg(F.max(F.unix_micros("start_time")).alias("newest"), F.min("ingested_at").alias("first"),
-                          F.max("ingested_at").alias("last"))
-        newest = found.first()["newest"]
+        arrival = F.unix_micros("ingested_at")
+        newest, first, last = batch.agg(F.max(F.unix_micros("start_time")), F.min(arrival), F.max(arrival)).first()
         after = before if newest is None else max(before, newest)
         rows = on_time_rows(batch, before).select(
             *self.columns, span_hash().alias("row_hash"), span_key().alias("row_key"), _hour_number().alias("start_hour"))
         known = None
         if batch_id > 0:
-            hours = batch.select(_hour_number().alias("start_hour")).distinct()
-            known = self.before(spark, batch_id).join(F.broadcast(hours), "start_hour", "left_semi").join(
-                F.broadcast(found), F.col("ingested_at").between(F.col("first"), F.col("last")), "left_semi")
+            at = [F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last)]
+            known = self.before(spark, batch_id, before - LATENESS, after).where(F.col("ingested_at").between(*at))
         rows = without_repeats(rows, known, batch.select(span_hash().alias("row_hash")))
         self.rows.write(rows, batch_id)
         self.newest.write(spark.createDataFrame([(after,)], "newest long").coalesce(1), batch_id)
@@ -106,10 +104,14 @@ class OnTimeSpans:
         """The rows that one batch stored."""
         return self.rows.of_batch(spark, batch_id, self.schema)
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows that earlier batches stored."""
+    def before(self, spark: SparkSession, batch_id: int, since: int = ALWAYS, until: int = NEVER) -> DataFrame:
+        """The rows that earlier batches stored, of the hours from ``since`` to ``until``.
+
+        A batch's own rows start between the newest start before it, less the lateness, and the
+        newest after it.  With these bounds, what is read doesn't grow with the history.
+        """
         return spark.read.schema(f"{self.schema}, batch_id long").parquet(self.rows.path).where(
-            F.col("batch_id") < batch_id).drop("batch_id")
+            (F.col("batch_id") < batch_id) & F.col("start_hour").between(since // HOUR, until // HOUR)).drop("batch_id")
 
     def between(self, spark: SparkSession, since: int, until: int) -> DataFrame:
         """Stored rows that start from ``since`` to before ``until``."""
