@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from spanlens.functions.frames import conform
 from spanlens.functions.health import error_rate_status, latency_traffic_status
 from spanlens.functions.timerange import (TIME_RANGES, baseline_start, range_seconds,
                                           to_instant, ts_lit)
-from spanlens.operators.metrics import grouped_metrics
+from spanlens.operators.metrics import grouped_metrics, sliding_metrics
 from spanlens.operators.spans import span_rows
 
 HEALTH_SCHEMA = [
@@ -37,9 +38,13 @@ def _tag(label: Column, seconds: int, win: str) -> Column:
     return F.struct(label.alias("tag"), F.lit(seconds).alias("seconds"), F.lit(win).alias("win"))
 
 
-def _health_from_tagged(tagged: DataFrame, status_rule: str, small_groups: bool = False) -> DataFrame:
+def _health_from_tagged(tagged: DataFrame, status_rule: str) -> DataFrame:
     """Health rows per (tag, seconds, service_name) from rows tagged with windows."""
-    m = grouped_metrics(tagged, ["tag", "seconds", "service_name", "win"], small_groups=small_groups)
+    return _judged(grouped_metrics(tagged, ["tag", "seconds", "service_name", "win"]), status_rule)
+
+
+def _judged(m: DataFrame, status_rule: str) -> DataFrame:
+    """Health rows from the metrics of each (tag, seconds, service_name) and window."""
     cur = F.col("win") == "current"
     base = (F.col("win") == "baseline") & F.col("service_name").isNotNull()
     pv = m.groupBy("tag", "seconds", "service_name").agg(
@@ -117,31 +122,29 @@ def service_health_by_error_rate(traces: DataFrame, as_of, r: str = "1h") -> Dat
 def health_timeline(traces: DataFrame, start, end, step: str = "15m", r: str = "1h") -> DataFrame:
     """``service_health`` at every ``as_of`` of a grid from ``start`` to ``end`` (inclusive).
 
-    Each point sees only traces that started before it, so later ones don't change it.  A span
-    row is tagged with the points whose current or baseline window holds it, at most
-    ``r / step`` (rounded up) of each, and all points are aggregated in one grouped pass.
+    Each point sees only traces that started before it, so later ones don't change it.  A point's
+    baseline is what is current one range earlier, so each window is worked out once for both.
     """
-    t0 = to_instant(start)
-    t1 = to_instant(end)
-    step_us = range_seconds(step) * 1_000_000
-    r_s = range_seconds(r)
-    last = int((t1 - t0).total_seconds() * 1_000_000 // step_us)
+    r_s, step_s = range_seconds(r), range_seconds(step)
+    t0, t1 = to_instant(start), to_instant(end)
     t0_us = int(t0.timestamp() * 1_000_000)
+    last = int((t1 - t0).total_seconds() // step_s)
     rows = span_rows(traces.where(F.col("trace_start") < ts_lit(t1)), since=t0 - timedelta(seconds=2 * r_s))
 
-    def points(win: str, ranges_back: int) -> Column:
-        """Points that lie after the start plus so many ranges, by one range at most."""
-        since = F.unix_micros("trace_start") - F.lit(t0_us - ranges_back * r_s * 1_000_000)
-        low = F.greatest(F.floor(since / step_us) + 1, F.lit(0)).cast("int")
-        high = F.least(F.floor((since + r_s * 1_000_000) / step_us), F.lit(last)).cast("int")
-        tags = F.transform(F.sequence(low, high), lambda i: F.struct(i.alias("tag"), F.lit(win).alias("win")))
-        return F.when(low <= high, tags).otherwise(F.array())
-
-    tagged = (rows.select("service_name", "duration_ms", "is_error", F.explode(
-        F.concat(points("current", 0), points("baseline", 1))).alias("t"))
-        .select("service_name", "duration_ms", "is_error", "t.*", F.lit(r_s).alias("seconds")))
-    h = _health_from_tagged(tagged, "latency_traffic", small_groups=True)
-    as_of_col = F.timestamp_micros(F.lit(t0_us) + F.col("tag").cast("long") * F.lit(step_us))
+    # Windows are made up of panes; they end at a point, or one range before it.
+    pane_s = gcd(r_s, step_s)
+    length, apart = r_s // pane_s, step_s // pane_s
+    rows = rows.withColumn("pane", F.floor((F.unix_micros("trace_start") - t0_us) / (pane_s * 1_000_000)))
+
+    def point_at(end: Column) -> Column:
+        return F.when((end % apart == 0) & end.between(0, last * apart), (end / apart).cast("int"))
+
+    wins = F.array(F.struct(point_at(F.col("end")).alias("tag"), F.lit("current").alias("win")),
+                   F.struct(point_at(F.col("end") + length).alias("tag"), F.lit("baseline").alias("win")))
+    metrics = sliding_metrics(rows, length, lambda end: point_at(end).isNotNull() | point_at(end + length).isNotNull())
+    tagged = metrics.select("*", F.explode(wins).alias("t")).select("*", "t.*", F.lit(r_s).alias("seconds"))
+    h = _judged(tagged.where(F.col("tag").isNotNull()), "latency_traffic")
+    as_of_col = F.timestamp_micros(F.lit(t0_us) + F.col("tag").cast("long") * F.lit(step_s * 1_000_000))
     return conform(h.withColumn("as_of", as_of_col),
                    [("as_of", "timestamp")] + HEALTH_SCHEMA)
 
