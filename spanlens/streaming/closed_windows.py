@@ -17,6 +17,7 @@ from spanlens.functions.health import latency_traffic_status
 from spanlens.functions.timerange import TIME_RANGES, hour
 from spanlens.operators.incidents import window_breaches, window_metrics
 from spanlens.operators.metrics import grouped_metrics
+from spanlens.session import stored
 from spanlens.streaming.on_time import ALWAYS, HOUR, LATENESS, NEVER, SECOND, OnTimeSpans
 from spanlens.streaming.sinks import Changelog
 from spanlens.streaming.spans import read_span_stream, run_batches
@@ -35,7 +36,8 @@ def hourly_health(spans: DataFrame) -> DataFrame:
     without a service are left out.
     """
     named = spans.where(F.col("service_name").isNotNull()).withColumn("hour_start", hour(F.col("start_time")))
-    hours = grouped_metrics(named, ["service_name", "hour_start"], [0.5], ["latency_p50"])
+    hours = grouped_metrics(named, ["service_name", "hour_start"], [0.5], ["latency_p50"], small_groups=True)
+    hours = stored(hours.select("service_name", "hour_start", "latency_p50", "request_count"), "hourly-metrics")
     earlier = hours.select("service_name", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
                            F.col("latency_p50").alias("earlier_p50"), F.col("request_count").alias("earlier_count"))
     status = latency_traffic_status(F.col("latency_p50"), F.col("earlier_p50"),

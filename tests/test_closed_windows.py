@@ -104,3 +104,9 @@ def test_breaches_are_appended_once_when_their_window_closes(spark):
         OnTimeSpans(store), spark, rules, closed_windows.last_newest_start(spark, store),
         NEVER)
     assert still_open.where("rule_id = 3").count() == 3
+
+
+def test_hours_are_worked_out_once_for_themselves_and_the_next(spark, capsys):
+    closed_windows.hourly_health(spark.createDataFrame(_spans(), SCHEMAS["spans"])).explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "percentile" not in plan and plan.count("hourly-metrics") == 2
