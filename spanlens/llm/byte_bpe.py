@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # a space before it, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000
 PORTION_CHARACTERS = 1_000_000
+# Words of up to so many bytes take merges of so many neighbouring ranks in one go.
+SHORT_WORD = 64
+RANKS_TOGETHER = 512
 
 _split = regex.compile(PATTERN).findall
 _space_run = re.compile(r" \s").search
@@ -48,21 +52,25 @@ class MergeReplay:
         self.tokens = tokens
         self.ids = {token: i for i, token in enumerate(tokens)}
         self.single = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
-        pairs = sorted((self.ids[t[:k]] * len(tokens) + self.ids[t[k:]], i)
+        #: Stands beside a word's first and last token, and merges with nothing.
+        self.edge = len(tokens)
+        pairs = sorted((self.ids[t[:k]] * (self.edge + 1) + self.ids[t[k:]], i)
                        for i, t in enumerate(tokens) for k in range(1, len(t))
                        if t[:k] in self.ids and t[k:] in self.ids)
         self.pairs = np.array([p for p, _ in pairs] + [1 << 62], dtype=np.int64)
         self.merged = np.array([i for _, i in pairs] + [-1], dtype=np.int64)
-        parts = np.stack([self.pairs[:-1] // len(tokens), self.pairs[:-1] % len(tokens)])
+        parts = np.stack(np.divmod(self.pairs[:-1], self.edge + 1))
         sooner = self.merged[:-1] < parts
         #: Tokens that can join a neighbour into a token of lower rank than their own.
         self.turns_back = np.zeros(len(tokens), dtype=bool)
         self.turns_back[parts[sooner]] = True
+        self.byte_pairs = self._ranks(self.single[:, None], self.single)
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens merges into, or -1."""
-        keys = left * len(self.tokens) + right
-        at = np.searchsorted(self.pairs, keys)
+        keys = left * (self.edge + 1) + right
+        at = self.pairs.searchsorted(keys)
         return np.where(self.pairs[at] == keys, self.merged[at], -1)
 
     def encode(self, words: list[bytes]) -> list[bytes]:
@@ -71,81 +79,87 @@ class MergeReplay:
         An index from token pair to the places where it stands gives the places that a merge
         changes; each merge then only touches their neighbours and puts their new pairs into
         the index.  The lowest rank comes first, and of equal pairs in a word the left one.
+        Words don't depend on each other, so short ones take their merges of neighbouring
+        ranks in one go, each word its first.
+        """
+        coded = {word: self.packed[word] for word in words if word in self.packed}
+        todo = [word for word in words if word and word not in coded]
+        for part, together in (([word for word in todo if len(word) <= SHORT_WORD], RANKS_TOGETHER),
+                               ([word for word in todo if len(word) > SHORT_WORD], 1)):
+            if part:
+                coded.update(zip(part, self._merge(part, together), strict=True))
+        return [coded.get(word, b"") for word in words]
+
+    def _merge(self, todo: list[bytes], together: int) -> list[bytes]:
+        """``encode`` for words that are no token themselves.
+
+        The index groups places by ``together`` neighbouring ranks.  Of a group's places, each
+        word merges the first one and keeps the others for later.
         """
-        whole = [self.ids.get(word) for word in words]
-        todo = [word for word, rank in zip(words, whole, strict=True) if rank is None and word]
-        if todo:
-            merged = iter(self._merge(todo))
-        return [rank.to_bytes(4, "little") if rank is not None else next(merged) if word else b""
-                for word, rank in zip(words, whole, strict=True)]
-
-    def _merge(self, todo: list[bytes]) -> list[bytes]:
-        """``encode`` for words that are no token themselves."""
         data = np.frombuffer(b"".join(todo), dtype=np.uint8)
         lengths = np.fromiter(map(len, todo), np.int64, len(todo))
         ends = np.cumsum(lengths)
         size = len(data)
-        token = np.append(self.single[data], -1)
-        after = np.arange(1, size + 2, dtype=np.int64)
+        token = np.append(self.single[data], self.edge)
+        after = np.append(np.arange(1, size + 1), size)
         after[ends - 1] = size
-        before = np.arange(-1, size, dtype=np.int64)
+        before = np.arange(-1, size)
         before[ends - lengths] = size
-        word = np.append(np.repeat(np.arange(len(todo)), lengths), -1)
-        pair = np.full(size + 1, -1, dtype=np.int64)
-        inner = np.flatnonzero(after[:size] < size)
-        pair[inner] = self._ranks(token[inner], token[inner + 1])
+        word = np.repeat(np.arange(len(todo)), lengths)
+        pair = np.full(size + 1, -1)
+        pair[:size - 1] = self.byte_pairs[data[:-1], data[1:]]
+        pair[ends - 1] = -1
 
         places: dict[int, list[np.ndarray]] = {}
-        ranks: list[int] = []
+        groups: list[int] = []
+
+        def put(group: int, at: np.ndarray) -> None:
+            if group not in places:
+                places[group] = []
+                heapq.heappush(groups, group)
+            places[group].append(at)
 
         def note(at: np.ndarray) -> None:
             at = at[pair[at] >= 0]
             if not len(at):
                 return
-            order = at[np.argsort(pair[at], kind="stable")]
-            found = pair[order]
-            cuts = np.flatnonzero(found[1:] != found[:-1]) + 1
-            for rank, part in zip(found[np.append(0, cuts)].tolist(), np.split(order, cuts), strict=True):
-                if rank not in places:
-                    places[rank] = []
-                    heapq.heappush(ranks, rank)
-                places[rank].append(part)
-
-        note(inner)
-        while ranks:
-            rank = heapq.heappop(ranks)
-            parts = places.pop(rank)
-            at = parts[0] if len(parts) == 1 else np.sort(np.concatenate(parts))
-            at = at[(pair[at] == rank) & np.append(True, at[1:] != at[:-1])]
-            if len(at) > 1:
-                if self.turns_back[rank]:
-                    first = np.append(True, word[at[1:]] != word[at[:-1]])
-                    later, at = at[~first], at[first]
-                    if len(later):
-                        places[rank] = [later]
-                        heapq.heappush(ranks, rank)
-                else:
-                    overlaps = np.append(False, after[at[:-1]] == at[1:])
-                    if overlaps.any():
-                        index = np.arange(len(at))
-                        start = np.maximum.accumulate(np.where(overlaps, 0, index))
-                        at = at[(index - start) % 2 == 0]
+            found = pair[at] // together
+            order = np.argsort(found)
+            at, found = at[order], found[order]
+            cuts = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(at)]
+            for group, start, stop in zip(found[cuts[:-1]].tolist(), cuts, cuts[1:], strict=False):
+                put(group, at[start:stop])
+
+        note(np.arange(size))
+        while groups:
+            group = heapq.heappop(groups)
+            at = np.sort(np.concatenate(places.pop(group)))
+            at = at[(pair[at] // together == group) & np.append(True, at[1:] != at[:-1])]
             if not len(at):
                 continue
+            first = np.append(True, word[at[1:]] != word[at[:-1]])
+            if not first.all():
+                if together > 1 or self.turns_back[group]:
+                    # A word's places stand together; its lowest rank comes first, then the left one.
+                    order = np.argsort(word[at] * self.edge + pair[at], kind="stable")
+                    later = at[order[~first]]
+                    at = at[order[first]]
+                    put(group, later)
+                else:
+                    overlaps = np.append(False, after[at[:-1]] == at[1:])
+                    index = np.arange(len(at))
+                    start = np.maximum.accumulate(np.where(overlaps, 0, index))
+                    at = at[(index - start) % 2 == 0]
             gone = after[at]
-            token[at] = rank
+            following = after[gone]
+            token[at] = pair[at]
             token[gone] = -1
             pair[gone] = -1
-            following = after[gone]
             after[at] = following
             before[following] = at
-            ahead = before[at]
-            pair[at] = np.where(following < size, self._ranks(token[at], token[following]), -1)
-            ahead = ahead[ahead < size]
-            pair[ahead] = self._ranks(token[ahead], token[after[ahead]])
-            pair[size] = -1
-            changed = np.sort(np.append(at, ahead))
-            note(changed[np.append(True, changed[1:] != changed[:-1])])
+            changed = np.concatenate([at, before[at]])
+            pair[changed] = self._ranks(token[changed], token[after[changed]])
+            note(changed)
 
         left = token[:size] >= 0
         packed = token[:size][left].astype("<i4").tobytes()
@@ -159,6 +173,7 @@ class TextEncoder:
     def __init__(self, ranks: bytes):
         self.replay = MergeReplay(read_ranks(ranks))
         self.cache: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     @staticmethod
     def _chunks(text: str) -> tuple[str, list[str]]:
@@ -177,15 +192,17 @@ class TextEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The token ids of each text, 32-bit; none for a null or empty one."""
         chunked = [self._chunks(text or "") for text in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        self._learn({word for _, rest in chunked for word in rest if word not in self.cache})
+        words = set().union(*[rest for _, rest in chunked])
+        new = {word for word in words if word not in self.cache}
+        self.met_again |= words - new
+        if len(self.cache) > CACHED_WORDS:  # most words never come again
+            if len(self.met_again) > 0.8 * CACHED_WORDS:
+                self.met_again = words - new
+            self.cache = {word: self.cache[word] for word in self.met_again}
+        parts = {first: _split(first) for first in {first for first, _ in chunked}}
+        coded = self._learn(new, {piece for found in parts.values() for piece in found})
         get = self.cache.__getitem__
-        firsts = list({first for first, _ in chunked})
-        parts = [_split(first) for first in firsts]
-        coded = self._pieces({piece for found in parts for piece in found})
-        begins = {first: b"".join([coded[p] for p in found])
-                  for first, found in zip(firsts, parts, strict=True)}
+        begins = {first: b"".join([coded[p] for p in found]) for first, found in parts.items()}
         return [np.frombuffer(begins[first] + b"".join(map(get, rest)), dtype="<i4")
                 for first, rest in chunked]
 
@@ -194,9 +211,10 @@ class TextEncoder:
         return dict(zip(listed, self.replay.encode(
             [piece.encode("utf-8", "surrogatepass") for piece in listed]), strict=True))
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str], others: set[str]) -> dict[str, bytes]:
         """Puts the ids of new words, each with the space before it, into the cache.
 
+        Gives the ids of all their pieces, and of the pieces in ``others``.
         They are split in one go: only a word's first piece starts with a space, except in
         words that end in a run of spaces, which are split one by one.
         """
@@ -206,17 +224,26 @@ class TextEncoder:
         pieces = _split(" " + " ".join(plain)) if plain else []
         starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
         single = {word: _split(" " + word) for word in spaced}
-        coded = self._pieces({*pieces, *(p for found in single.values() for p in found)})
+        coded = self._pieces(others.union(pieces, *single.values()))
         ids = [coded[piece] for piece in pieces]
         for word, start, stop in zip(plain, starts, [*starts[1:], len(ids)], strict=False):
             self.cache[word] = ids[start] if stop == start + 1 else b"".join(ids[start:stop])
         for word, found in single.items():
             self.cache[word] = b"".join([coded[p] for p in found])
+        return coded
 
 
 @lru_cache(maxsize=2)
-def _tokens(ranks: bytes) -> list[bytes]:
-    return read_ranks(ranks)
+def _tokens(ranks: bytes) -> pa.Array:
+    return pa.array(read_ranks(ranks), pa.large_binary())
+
+
+def _joined(tokens: pa.Array, ids: np.ndarray) -> bytes:
+    """The bytes of the tokens with these ids: an Arrow array holds its values end to end."""
+    if not len(ids):
+        return b""
+    _, offsets, data = tokens.take(pa.array(ids, pa.int32())).buffers()
+    return data[:int(np.frombuffer(offsets, np.int64, len(ids) + 1)[-1])].to_pybytes()
 
 
 def shared_ranks(spark: SparkSession, tokenizer_dir: str | None):
@@ -259,8 +286,8 @@ def decode_tokens(encoded: DataFrame, ids_column: str = "token_ids",
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        get = _tokens(ranks.value).__getitem__
-        return ids.map(lambda found: None if found is None else b"".join(map(get, found.tolist())))
+        tokens = _tokens(ranks.value)
+        return ids.map(lambda found: None if found is None else _joined(tokens, found))
 
     return encoded.withColumn("decoded", decode(ids_column))
 
